@@ -17,6 +17,11 @@ DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 MIN_STARS = 0.5
 MAX_STARS = 5.0
 
+# Usable rating texts: surrounding blanks, then a decimal number without sign
+# or exponent whose value is a multiple of 0.5 from 0.5 to 5.0 (leading and
+# trailing zeros allowed). Group 1 is the number.
+USABLE_RATING_TEXT = r"^\s*(0*[1-4](?:\.(?:0+|50*))?|0+\.50*|0*5(?:\.0+)?)\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,11 +38,12 @@ def rating_value(text: Column | str) -> Column:
     Usable means: after removing surrounding blanks, a plain decimal number
     between 0.5 and 5.0 that is a whole multiple of one half. '3.50' is 3.5;
     'NaN', '4,5', '4.O', '2.25', '0', '5.5' and null are not usable.
+
+    One anchored regular expression both checks the text and extracts the
+    number, which keeps the expression small inside generated code.
     """
-    t = strip_blanks(text)
-    v = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    half_step = (v * 2) == F.floor(v * 2)
-    return F.when((v >= MIN_STARS) & (v <= MAX_STARS) & half_step, v)
+    number = F.regexp_extract(_col(text), USABLE_RATING_TEXT, 1)
+    return F.nullif(number, F.lit("")).try_cast("double")
 
 
 def is_valid_rating(text: Column | str) -> Column:

@@ -196,3 +196,21 @@ FROM ratings r JOIN movies m ON r.movie_id = m.movie_id
 WHERE r.epoch_s IS NOT NULL AND contains(lower(m.genres), 'action')
 GROUP BY 1 ORDER BY 1
 """
+
+RANKING_REPORT_TEXT_SQL = "WITH " + USED_RATINGS_SQL + """,
+r AS (SELECT m.title, count(*) AS rating_count, avg(u.v) AS avg_rating
+      FROM used u JOIN movies m ON u.movie_id = m.movie_id GROUP BY m.title)
+SELECT row_number() OVER (ORDER BY rating_count DESC, title) AS rank,
+       '(' || title || ',(' || rating_count || ',' || CAST(CAST(avg_rating AS FLOAT) AS VARCHAR) || '))' AS line
+FROM r ORDER BY rank
+"""
+
+TREND_REPORT_TEXT_SQL = """
+WITH t AS (
+  SELECT CAST(year(timezone('America/Los_Angeles', to_timestamp(r.epoch_s))) AS INTEGER) AS year,
+         count(*) AS n
+  FROM ratings r JOIN movies m ON r.movie_id = m.movie_id
+  WHERE r.epoch_s IS NOT NULL AND contains(lower(m.genres), 'sci-fi')
+  GROUP BY 1)
+SELECT year, '(' || year || ',' || n || ')' AS line FROM t ORDER BY year
+"""
