@@ -46,7 +46,7 @@ def run_ranking(spark: SparkSession, tables: str, output: str) -> str:
     ranking = reports.ranking_report(spark, tables)
     write_report(ranking.select("rating_count", "title",
                                 ranking_line("title", "rating_count", "avg_rating").alias("line")),
-                 path, reports.RANKING_ORDER)
+                 path, reports.ranking_order())
     return path
 
 
@@ -57,7 +57,7 @@ def run_activity(spark: SparkSession, tables: str, output: str, user: str,
     act = reports.user_activity_report(spark, tables, uid, tz)
     lines = act.select("epoch_s", "title", "kind", "value",
                        activity_line(report_date_text("epoch_s", tz), "title", "value").alias("line"))
-    write_report(lines, path, reports.ACTIVITY_ORDER_DESC)
+    write_report(lines, path, reports.activity_order())
     return path
 
 
@@ -75,7 +75,7 @@ def run_ranking_comma(spark: SparkSession, tables: str, output: str, parts: int
     ranking = files.ranking_report_comma(spark, tables)
     write_report(ranking.select("rating_count", "title",
                                 ranking_line("title", "rating_count", "avg_rating").alias("line")),
-                 path, reports.RANKING_ORDER, partitions=parts)
+                 path, reports.ranking_order(), partitions=parts)
     return path
 
 
@@ -106,14 +106,14 @@ def run_from_files(spark: SparkSession, tables: str, output: str, report: str,
         path = _out(output, "avg")
         write_report(r.select("rating_count", "title",
                               ranking_line("title", "rating_count", "avg_rating").alias("line")),
-                     path, reports.RANKING_ORDER)
+                     path, reports.ranking_order())
     elif report == "activity":
         uid = parse_user_id(user)
         a = files.activity_from_raw(raw, uid, tz)
         path = _out(output, f"user{uid}")
         write_report(a.select("epoch_s", "title", "kind", "value", activity_line(
             report_date_text("epoch_s", tz), "title", "value").alias("line")),
-            path, reports.ACTIVITY_ORDER_DESC)
+            path, reports.activity_order())
     else:
         path = _out(output, "genre_trend", safe_folder_name(genre))
         movies = parse_catalog_semicolon(raw).good

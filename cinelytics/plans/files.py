@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.time import wall_time, year_of
 from cinelytics.functions.text import genre_contains
 from cinelytics.operators.relational import mean_from_totals, parse_user_id
-from cinelytics.plans.reports import ACTIVITY_ORDER_DESC, RANKING_ORDER
+from cinelytics.plans.reports import activity_order, ranking_order
 from cinelytics.sources.delivered import (
     KNOWN_HEADERS,
     clean_line,
@@ -93,7 +93,7 @@ def ranking_from_raw(raw: DataFrame) -> DataFrame:
     per_title = joined.groupBy("title").agg(F.sum("rating_count").alias("rating_count"),
                                             F.sum("rating_sum").alias("rating_sum"))
     return per_title.select("title", "rating_count", mean_from_totals().alias("avg_rating")).orderBy(
-        *RANKING_ORDER)
+        *ranking_order())
 
 
 def ranking_from_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,7 +110,7 @@ def activity_from_raw(raw: DataFrame, user_id: int | str = 7, tz: str = "UTC") -
         "movie_id", F.col("tag").alias("value"), "epoch_s", F.lit("tag").alias("kind"))
     ev = r.unionByName(g).join(movies, "movie_id")
     return ev.select("epoch_s", wall_time("epoch_s", tz).alias("event_time"), "title", "value",
-                     "kind").orderBy(*ACTIVITY_ORDER_DESC)
+                     "kind").orderBy(*activity_order())
 
 
 def activity_from_files(spark: SparkSession, tables: str, user_id: int | str = 7,

@@ -29,8 +29,17 @@ from cinelytics.sources.tables import TableSet
 
 log = logging.getLogger(__name__)
 
-RANKING_ORDER = [F.desc("rating_count"), F.asc("title")]
-ACTIVITY_ORDER_DESC = [F.desc("epoch_s"), F.asc("title"), F.asc("kind"), F.asc_nulls_first("value")]
+
+
+def ranking_order() -> list:
+    """Ranking order: most ratings first, then title by code point."""
+    return [F.desc("rating_count"), F.asc("title")]
+
+
+def activity_order(ascending: bool = False) -> list:
+    """Timeline order: by time (newest first by default), then title, kind, value."""
+    time = F.asc("epoch_s") if ascending else F.desc("epoch_s")
+    return [time, F.asc("title"), F.asc("kind"), F.asc_nulls_first("value")]
 
 
 # ---------------------------------------------------------------- ranking
@@ -46,13 +55,13 @@ def movie_ranking(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     per_movie = rating_totals(used_ratings(ratings), ["movie_id"])
     per_title = merge_totals(with_titles(per_movie, movies), ["title"])
     return (per_title.select("title", "rating_count", mean_from_totals().alias("avg_rating"))
-                     .orderBy(*RANKING_ORDER))
+                     .orderBy(*ranking_order()))
 
 
 def movie_ranking_lines(ranking: DataFrame) -> DataFrame:
     """(rank, line) for a ranking; line is '(title,(count,avg))'."""
     numbered = with_positions(
-        ranking.select("title", "rating_count", "avg_rating"), RANKING_ORDER, "rank")
+        ranking.select("title", "rating_count", "avg_rating"), ranking_order(), "rank")
     return (numbered.select("rank", ranking_line("title", "rating_count", "avg_rating").alias("line"))
                     .orderBy("rank"))
 
@@ -74,16 +83,14 @@ def user_activity(movies: DataFrame, ratings: DataFrame, tags: DataFrame,
     tag_events = tags.where((F.col("user_id") == uid) & F.col("epoch_s").isNotNull()).select(
         "movie_id", F.col("tag").alias("value"), "epoch_s", F.lit("tag").alias("kind"))
     events = with_titles(rating_events.unionByName(tag_events), movies)
-    order = ACTIVITY_ORDER_DESC if not ascending else [
-        F.asc("epoch_s"), F.asc("title"), F.asc("kind"), F.asc_nulls_first("value")]
     return events.select(
         "epoch_s", wall_time("epoch_s", tz).alias("event_time"), "title", "value", "kind",
-    ).orderBy(*order)
+    ).orderBy(*activity_order(ascending))
 
 
 def user_activity_lines(activity: DataFrame, tz: str = "UTC") -> DataFrame:
     """(seq, line) for an activity timeline; line is '(date,(title,value))'."""
-    numbered = with_positions(activity, ACTIVITY_ORDER_DESC, "seq")
+    numbered = with_positions(activity, activity_order(), "seq")
     return numbered.select(
         "seq",
         activity_line(report_date_text("epoch_s", tz), "title", "value").alias("line"),
