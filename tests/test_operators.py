@@ -225,7 +225,9 @@ def test_current_rating_merge_any_batches(spark, data_root):
     state = None
     for p in parts + parts[1:2]:  # the middle batch replayed
         state = merge_current_ratings(state, p)
-    key = lambda r: (r.user_id, r.movie_id)
+    def key(r):
+        return r.user_id, r.movie_id
+
     assert sorted(whole.collect(), key=key) == sorted(state.collect(), key=key)
 
 
