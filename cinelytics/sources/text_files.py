@@ -107,3 +107,21 @@ def first_line(spark: SparkSession, path: str) -> DataFrame:
     returns its first line; across many files there is no file order.
     """
     return spark.read.text(path).limit(1).select(F.col("value").alias("line"))
+
+
+def read_delivered_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Delivered text files as a line table: feed, file_name, line_no (1-based), line.
+
+    Each file is read whole and split at line feeds, which gives every line
+    its number; a carriage return before the line feed stays part of the line
+    and a final line feed does not start an empty line. One file is one
+    task's work, which suits deliveries, whose files are bounded in size
+    (up to a few tens of thousands of lines).
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("text"))
+    body = F.when(F.col("text").endswith("\n"),
+                  F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    return lines.select(F.lit(feed).alias("feed"), "file_name",
+                        (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
