@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.operators.ordering import reliable_checkpoint
+
 SECONDS_PER_DAY = 86400
 
 
@@ -38,6 +40,9 @@ def sessionize(events: DataFrame, gap_s: int = 1800, user: str = "user_id",
     step = step.withColumn(
         "_inner_start",
         F.max(inner_start).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    # Both the day summaries and the final assignment read this table; it is
+    # written once instead of scanning, shuffling and sorting the events twice.
+    step = reliable_checkpoint(step)
 
     days = step.groupBy(user, "_day").agg(
         F.min(time).alias("_first"), F.max(time).alias("_last"),

@@ -77,9 +77,9 @@ def heavy_tags(tags: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame
     """
     summaries = tags.select("tag").mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("tag").agg(F.sum("uses").alias("uses"), F.sum("rows").alias("rows"))
-    top = merged.where(F.col("tag").isNotNull()).orderBy(F.desc("uses"), F.asc("tag")).limit(k)
-    total = merged.where(F.col("tag").isNull())
-    bounded = top.unionByName(total)  # at most k + 1 rows
+    # The top k counters and the total row (null tag, sorted first): at most k + 1 rows.
+    first_total = F.when(F.col("tag").isNull(), F.lit(2**62)).otherwise(F.col("uses"))
+    bounded = merged.orderBy(first_total.desc(), F.asc("tag")).limit(k + 1)
     n = F.max("rows").over(Window.partitionBy(F.lit(0)))
     cut = share * 0.75
     return (bounded.withColumn("_n", n)

@@ -59,23 +59,30 @@ def compare_catalog_feeds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def first_line_per_file(spark: SparkSession, tables: str) -> DataFrame:
-    """The first line of every delivered file and whether it is a known header."""
+    """The first line of every delivered file and whether it is a known header.
+
+    Files are listed by a hash aggregate and their first lines picked by a
+    filter, so no step sorts all lines.
+    """
     raw = TableSet(spark, tables).raw_lines()
-    per_file = raw.groupBy("file_name").agg(
-        F.min("feed").alias("feed"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"))
-    return per_file.select("file_name", "feed", "first_line",
-                           clean_line("first_line").isin(*KNOWN_HEADERS).alias("has_header"))
+    listed = raw.groupBy("file_name", "feed").agg(F.count("*").alias("_n"))
+    firsts = raw.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("first_line"))
+    return listed.join(firsts, "file_name", "left").select(
+        "file_name", "feed", "first_line",
+        F.coalesce(clean_line("first_line").isin(*KNOWN_HEADERS), F.lit(False)).alias("has_header"))
+
+
+def _count_if(cond):
+    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
 
 def file_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Line count, blank lines, CR-terminated lines, byte-order mark and longest line per file."""
     raw = TableSet(spark, tables).raw_lines()
-    return raw.groupBy("file_name").agg(
-        F.min("feed").alias("feed"),
+    return raw.groupBy("file_name", "feed").agg(
         F.count("*").alias("lines"),
-        F.sum(F.when(F.col("line").rlike("^[ \t]*\r?$"), 1).otherwise(0)).cast("bigint").alias("blank_lines"),
-        F.sum(F.when(F.col("line").endswith("\r"), 1).otherwise(0)).cast("bigint").alias("crlf_lines"),
+        _count_if(F.col("line").rlike("^[ \t]*\r?$")).alias("blank_lines"),
+        _count_if(F.col("line").endswith("\r")).alias("crlf_lines"),
         F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line").startswith("\ufeff"))),
                    F.lit(False)).alias("has_bom"),
         F.max(F.length("line")).cast("int").alias("max_line_chars"))

@@ -84,20 +84,26 @@ def user_sessions(spark: SparkSession, tables: str, gap_s: int = 1800) -> DataFr
 
 
 def user_cohorts(spark: SparkSession, tables: str) -> DataFrame:
-    """Raters by cohort (UTC month of first rating) still rating ``months_after`` later."""
+    """Raters by cohort (UTC month of first rating) still rating ``months_after`` later.
+
+    Ratings are first reduced to one row per (user, active month), so the
+    per-user window holds at most the months of the history, and the
+    per-cohort window at most one row per later month.
+    """
     t = TableSet(spark, tables)
     r = t.ratings().where(F.col("epoch_s").isNotNull()).select(
         "user_id", (year_of("epoch_s") * 12 + month_of("epoch_s") - 1).alias("ym"))
-    active = r.groupBy("user_id", "ym").agg(F.lit(1).alias("_one")).drop("_one")
-    first = active.groupBy("user_id").agg(F.min("ym").alias("cohort"))
-    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    joined = active.join(first, "user_id")
-    per = joined.groupBy("cohort", (F.col("ym") - F.col("cohort")).alias("months_after")).agg(
+    active = r.groupBy("user_id", "ym").agg(F.count("*").alias("_n"))
+    with_cohort = active.withColumn("cohort", F.min("ym").over(Window.partitionBy("user_id")))
+    per = with_cohort.groupBy("cohort", (F.col("ym") - F.col("cohort")).alias("months_after")).agg(
         F.count("*").alias("users"))
-    return per.join(sizes, "cohort").select(
+    # Every user is active in their cohort month, so months_after = 0 counts the cohort.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return per.select(
         F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
         (F.pmod(F.col("cohort"), F.lit(12)) + 1).cast("int").alias("cohort_month"),
-        F.col("months_after").cast("int").alias("months_after"), "users", "cohort_size")
+        F.col("months_after").cast("int").alias("months_after"), "users",
+        size.alias("cohort_size"))
 
 
 def user_activity_counts(spark: SparkSession, tables: str) -> DataFrame:
