@@ -27,9 +27,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters Java's regex class \s stands for.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_blanks(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def rating_value(text: Column | str) -> Column:

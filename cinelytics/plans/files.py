@@ -12,6 +12,7 @@ from cinelytics.plans.reports import activity_order, ranking_order
 from cinelytics.sources.delivered import (
     KNOWN_HEADERS,
     clean_line,
+    computed_once,
     parse_catalog_csv,
     parse_catalog_semicolon,
     parse_rating_lines,
@@ -131,12 +132,13 @@ def trend_rating_lines(raw: DataFrame) -> DataFrame:
     The rating text itself is not checked.
     """
     lines = raw.where(F.col("feed") == "ratings")
-    parts = F.split(clean_line("line"), ",", -1)
-    staged = lines.select(F.size(parts).alias("_n"), unquote_field(F.get(parts, 1)).alias("movie_id"),
-                          unquote_field(F.get(parts, 3)).alias("_epoch"))
+    staged = computed_once(lines, [], {"_parts": F.split(clean_line("line"), ",", -1)})
+    parts = F.col("_parts")
+    staged = computed_once(staged, [], {"_n": F.size(parts), "movie_id": unquote_field(F.get(parts, 1)),
+                                        "_epoch": unquote_field(F.get(parts, 3))})
     ok = ((F.col("_n") == 4) & (F.col("movie_id") != "") & F.col("_epoch").rlike(_INTEGER))
     return (staged.where(ok)
-                  .select("movie_id", F.col("_epoch").cast("bigint").alias("epoch_s"))
+                  .select("movie_id", F.col("_epoch").try_cast("bigint").alias("epoch_s"))
                   .where(F.col("epoch_s") < 10**11))
 
 

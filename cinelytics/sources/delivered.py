@@ -51,14 +51,29 @@ class ParsedFeed:
 def clean_line(line: Column | str = "line") -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), "\r$", "")
+    no_bom = F.when(c.startswith("\ufeff"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+    return F.when(no_bom.endswith("\r"),
+                  F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def unquote_field(field: Column) -> Column:
     """Strip blanks and, if the field is wholly in double quotes, the quotes."""
     f = strip_blanks(field)
+    quoted = (F.length(f) >= 3) & f.startswith('"') & f.endswith('"')
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return strip_blanks(F.when(f.rlike(r'^".+"$'), inner).otherwise(f))
+    return strip_blanks(F.when(quoted, inner).otherwise(f))
+
+
+def computed_once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Add ``fields`` to ``df`` so that each is evaluated once per row.
+
+    Parsed fields are read by many checks. In a plain projection the
+    optimizer copies each field's expression into every check and into the
+    filters it pushes down; an ``inline`` of a one-element array is a
+    generator, which projections and filters are not merged through.
+    """
+    one = F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))
+    return df.select(*keep, F.inline(one))
 
 
 def _first_reason(*checks: tuple[Column, str]) -> Column:
@@ -83,33 +98,34 @@ def parse_rating_lines(raw_lines: DataFrame) -> ParsedFeed:
     rating.
     """
     lines = raw_lines.where(F.col("feed") == "ratings")
-    text = clean_line("line")
-    parts = F.split(text, ",", -1)
-    user, movie, rating, epoch = (unquote_field(F.get(parts, i)) for i in range(4))
-    staged = lines.select(
-        "line_id", "file_name", "line_no", "line",
-        user.alias("_user"), movie.alias("_movie"), rating.alias("_rating"), epoch.alias("_epoch"),
-        text.alias("_text"), F.size(parts).alias("_n"),
-    )
-    value = rating_value("_rating")
+    keep = ["line_id", "file_name", "line_no", "line"]
+    staged = computed_once(lines, keep, {"_text": clean_line("line")})
+    staged = computed_once(staged, [*keep, "_text"], {"_parts": F.split("_text", ",", -1)})
+    staged = computed_once(staged, [*keep, "_text"], {
+        "_n": F.size("_parts"),
+        **{name: unquote_field(F.get(F.col("_parts"), i))
+           for i, name in enumerate(["_user", "_movie", "_rating", "_epoch"])}})
+    staged = computed_once(staged, [*keep, "_text", "_n", "_user", "_movie", "_rating", "_epoch"],
+                           {"_value": rating_value("_rating")})
+    value = F.col("_value")
     epoch_ok = F.col("_epoch").rlike(_INTEGER)
     staged = staged.withColumn("reason", _first_reason(
-        (F.regexp_replace("_text", r"\s", "") == "", "blank_line"),
+        (strip_blanks("_text") == "", "blank_line"),
         (F.col("_text") == RATINGS_HEADER, "header"),
         (F.col("_n") != 4, "field_count"),
         (~F.col("_user").rlike(_INTEGER), "bad_user_id"),
         (F.col("_movie") == "", "empty_movie_id"),
         (~epoch_ok, "bad_epoch"),
-        (F.col("_epoch").cast("bigint") >= EPOCH_SECONDS_LIMIT, "epoch_in_ms"),
+        (F.col("_epoch").try_cast("bigint") >= EPOCH_SECONDS_LIMIT, "epoch_in_ms"),
         (value.isNull(), "bad_rating"),
     ))
     return _split(staged, [
         "line_id",
-        F.col("_user").cast("bigint").alias("user_id"),
+        F.col("_user").try_cast("bigint").alias("user_id"),
         F.col("_movie").alias("movie_id"),
         F.col("_rating").alias("rating_text"),
         value.alias("rating"),
-        F.col("_epoch").cast("bigint").alias("epoch_s"),
+        F.col("_epoch").try_cast("bigint").alias("epoch_s"),
     ])
 
 
@@ -121,42 +137,51 @@ def parse_tag_lines(raw_lines: DataFrame) -> ParsedFeed:
     quarantined.
     """
     lines = raw_lines.where(F.col("feed") == "tags")
-    text = clean_line("line")
-    p = F.from_csv(text, "f1 STRING, f2 STRING, f3 STRING, f4 STRING, f5 STRING", _CSV_OPTIONS)
-    staged = lines.select(
-        "line_id", "file_name", "line_no", "line", text.alias("_text"), p.alias("_p"))
-    user = strip_blanks("_p.f1")
-    movie = strip_blanks("_p.f2")
-    epoch = strip_blanks("_p.f4")
+    keep = ["line_id", "file_name", "line_no", "line"]
+    staged = computed_once(lines, keep, {"_text": clean_line("line")})
+    schema = "f1 STRING, f2 STRING, f3 STRING, f4 STRING, f5 STRING"
+    staged = computed_once(staged, [*keep, "_text"], {"_p": F.from_csv("_text", schema, _CSV_OPTIONS)})
+    staged = computed_once(staged, [*keep, "_text", "_p"], {
+        "_user": strip_blanks("_p.f1"), "_movie": strip_blanks("_p.f2"),
+        "_epoch": strip_blanks("_p.f4")})
+    user = F.col("_user")
+    movie = F.col("_movie")
+    epoch = F.col("_epoch")
     staged = staged.withColumn("reason", _first_reason(
-        (F.regexp_replace("_text", r"\s", "") == "", "blank_line"),
+        (strip_blanks("_text") == "", "blank_line"),
         (F.col("_text") == TAGS_HEADER, "header"),
         (F.col("_p.f4").isNull() | F.col("_p.f5").isNotNull(), "field_count"),
         (~user.rlike(_INTEGER), "bad_user_id"),
         (movie == "", "empty_movie_id"),
         (~epoch.rlike(_INTEGER), "bad_epoch"),
-        (epoch.cast("bigint") >= EPOCH_SECONDS_LIMIT, "epoch_in_ms"),
+        (epoch.try_cast("bigint") >= EPOCH_SECONDS_LIMIT, "epoch_in_ms"),
     ))
     return _split(staged, [
         "line_id",
-        user.cast("bigint").alias("user_id"),
+        user.try_cast("bigint").alias("user_id"),
         movie.alias("movie_id"),
         F.col("_p.f3").alias("tag"),
-        epoch.cast("bigint").alias("epoch_s"),
+        epoch.try_cast("bigint").alias("epoch_s"),
     ])
 
 
-def _catalog(lines: DataFrame, movie: Column, title: Column, genres: Column,
-             n_fields_ok: Column, text: Column) -> ParsedFeed:
+def _catalog(lines: DataFrame, split_fields, fields_ok) -> ParsedFeed:
+    """Shared steps of both catalogue parsers.
+
+    ``split_fields(text)`` turns a cleaned line into its fields (a column
+    whose items 0 to 2 are the three fields); ``fields_ok(fields)`` tells
+    whether there were exactly three.
+    """
     # Line 1 of every catalogue file is its header and is not data.
     body = lines.where(F.col("line_no") != 1)
-    staged = body.select(
-        "line_id", "file_name", "line_no", "line",
-        movie.alias("movie_id"), title.alias("title"), genres.alias("genres"),
-        n_fields_ok.alias("_n_ok"), text.alias("_text"),
-    )
+    keep = ["line_id", "file_name", "line_no", "line"]
+    staged = computed_once(body, keep, {"_text": clean_line("line")})
+    staged = computed_once(staged, [*keep, "_text"], {"_f": split_fields(F.col("_text"))})
+    f = F.col("_f")
+    staged = computed_once(staged, [*keep, "_text"], {
+        "movie_id": F.get(f, 0), "title": F.get(f, 1), "genres": F.get(f, 2), "_n_ok": fields_ok(f)})
     staged = staged.withColumn("reason", _first_reason(
-        (F.regexp_replace("_text", r"\s", "") == "", "blank_line"),
+        (strip_blanks("_text") == "", "blank_line"),
         (~F.col("_n_ok"), "field_count"),
         (F.col("movie_id") == "", "empty_movie_id"),
     ))
@@ -169,16 +194,17 @@ def parse_catalog_semicolon(raw_lines: DataFrame) -> ParsedFeed:
     A title containing ';' breaks its line, which is then quarantined.
     """
     lines = raw_lines.where(F.col("feed") == "movies")
-    text = clean_line("line")
-    parts = F.split(text, ";", -1)
-    return _catalog(lines, F.get(parts, 0), F.get(parts, 1), F.get(parts, 2),
-                    F.size(parts) == 3, text)
+    return _catalog(lines, lambda text: F.split(text, ";", -1), lambda f: F.size(f) == 3)
 
 
 def parse_catalog_csv(raw_lines: DataFrame) -> ParsedFeed:
     """The ','-separated catalogue under standard CSV quoting; blanks are kept."""
     lines = raw_lines.where(F.col("feed") == "movies_csv")
-    text = clean_line("line")
-    p = F.from_csv(text, "f1 STRING, f2 STRING, f3 STRING, f4 STRING", _CSV_OPTIONS)
-    three = p["f3"].isNotNull() & p["f4"].isNull()
-    return _catalog(lines, p["f1"], p["f2"], p["f3"], three, text)
+    schema = "f1 STRING, f2 STRING, f3 STRING, f4 STRING"
+
+    def fields(text):
+        p = F.from_csv(text, schema, _CSV_OPTIONS)
+        return F.array(p["f1"], p["f2"], p["f3"], p["f4"])
+
+    return _catalog(lines, fields,
+                    lambda f: F.get(f, 2).isNotNull() & F.get(f, 3).isNull())
