@@ -217,7 +217,7 @@ def test_dedupe_is_idempotent_and_keeps_nulls(spark):
 def test_current_rating_merge_any_batches(spark, data_root):
     tables = f"{data_root}/odd"
     ratings = TableSet(spark, tables).ratings()
-    whole = quality.current_ratings(ratings, with_times_rated=False)
+    whole = quality.current_ratings(ratings)
     cuts = ratings.select(F.unix_seconds("received_at").alias("s")).approxQuantile("s", [0.3, 0.7], 0.0)
     s = F.unix_seconds("received_at")
     parts = [ratings.where(s < cuts[0]), ratings.where((s >= cuts[0]) & (s < cuts[1])),
@@ -228,7 +228,7 @@ def test_current_rating_merge_any_batches(spark, data_root):
     def key(r):
         return r.user_id, r.movie_id
 
-    assert sorted(whole.collect(), key=key) == sorted(state.collect(), key=key)
+    assert sorted(whole.collect(), key=key) == sorted(state.drop("events").collect(), key=key)
 
 
 def test_validate_tags_against_pandas(spark, data_root):
