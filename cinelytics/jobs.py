@@ -169,8 +169,10 @@ def run_train_model(spark: SparkSession, tables: str, model_dir: str) -> dict[st
     model.als.save(_out(model_dir, "als"))
     model.movie_bias.write.parquet(_out(model_dir, "movie_bias"))
     model.user_bias.write.parquet(_out(model_dir, "user_bias"))
-    model.users.write.parquet(_out(model_dir, "user_index"))
-    model.items.write.parquet(_out(model_dir, "movie_index"))
+    if model.users is not None:
+        model.users.write.parquet(_out(model_dir, "user_index"))
+    if model.items is not None:
+        model.items.write.parquet(_out(model_dir, "movie_index"))
     base = models.movie_mean_baseline(train, out)
     scores = {"rmse_model": models.rmse(out, "prediction"), "rmse_movie_mean": models.rmse(base, "baseline")}
     log.warning("held-out RMSE: model %.4f, movie mean %.4f", scores["rmse_model"], scores["rmse_movie_mean"])

@@ -48,3 +48,29 @@ def test_taste_clusters_cover_each_rating_user_once(spark, data_root):
     assert cl.groupBy("user_id").count().where("count > 1").count() == 0
     shares = cl.select(F.aggregate("genre_shares", F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert shares.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_model_ids_fall_back_to_numbering(spark):
+    # Made-up pairs whose movie ids carry a leading zero and a huge user id:
+    # neither can be used as a model id directly.
+    pairs = spark.createDataFrame([(1, "01", 4.0), (2**40, "7", 3.0), (5, "7", 2.5)],
+                                  "user_id bigint, movie_id string, rating double")
+    users, items = models.model_ids(pairs)
+    assert users is not None and items is not None
+    ided = models.with_model_ids(pairs, users, items)
+    assert sorted((r.u, r.i) for r in ided.collect()) == [(0, 0), (1, 1), (2, 1)]
+    back = models.from_model_ids(ided.select("u", "i"), users, items)
+    assert sorted((r.user_id, r.movie_id) for r in back.collect()) == sorted(
+        (r.user_id, r.movie_id) for r in pairs.collect())
+    small = spark.createDataFrame([(1, "3", 4.0)], "user_id bigint, movie_id string, rating double")
+    assert models.model_ids(small) == (None, None)
+
+
+def test_train_model_job_saves_the_model(spark, data_root, scratch):
+    import os
+
+    from cinelytics.jobs import run_train_model
+
+    scores = run_train_model(spark, f"{data_root}/sf0.001", os.path.join(scratch, "model"))
+    assert scores["rmse_model"] <= scores["rmse_movie_mean"]
+    assert os.path.isdir(os.path.join(scratch, "model", "als"))
