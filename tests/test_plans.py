@@ -43,3 +43,23 @@ def test_ranking_counts_add_up_to_joined_ratings(spark, data_root):
     total = reports.movie_ranking(t.movies(), t.ratings()).agg({"rating_count": "sum"}).first()[0]
     joined = used_ratings(t.ratings()).join(t.movies(), "movie_id").count()
     assert total == joined
+
+
+def test_same_results_when_the_catalogue_is_too_big_to_broadcast(spark, data_root):
+    from cinelytics.plans import quality
+
+    tables = f"{data_root}/odd"
+    queries = [reports.ranking_report, reports.user_activity_report, reports.genre_trend_report,
+               movie_stats.user_genre_profile, quality.validate_ratings, catalog.genre_trend_all_menu]
+    before = {q.__name__: sorted(map(tuple, q(spark, tables).collect()), key=str) for q in queries}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for q in queries:
+            df = q(spark, tables)
+            p = plan(df)
+            if q is not catalog.genre_trend_all_menu:
+                assert "BroadcastHashJoin" not in p
+            assert sorted(map(tuple, df.collect()), key=str) == before[q.__name__]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
