@@ -179,13 +179,53 @@ def run_train_model(spark: SparkSession, tables: str, model_dir: str) -> dict[st
     return scores
 
 
+STREAMS = ("ranking", "daily-counts", "dedupe", "latest", "ingest", "windowed", "activity")
+
+
+def run_stream(spark: SparkSession, kind: str, landing: str, sink: str, checkpoint: str,
+               tables: str | None = None, tags_landing: str | None = None, user: str = "7",
+               once: bool = False):
+    """Start one streaming job over Parquet files landing in ``landing``.
+
+    ``ranking`` and ``activity`` also need the catalogue (from ``tables``);
+    ``activity`` reads tags from ``tags_landing``. With ``once`` the job
+    processes what has arrived and stops; otherwise it runs until stopped,
+    and a restart with the same checkpoint continues where it stopped.
+    """
+    from cinelytics.streaming import jobs as streams
+
+    ratings = streams.arriving(spark, landing, "ratings")
+    if kind == "ranking":
+        return streams.ranking_stream(ratings, TableSet(spark, tables).movies(), sink, checkpoint, once)
+    if kind == "daily-counts":
+        return streams.daily_counts_stream(ratings, sink, checkpoint, once)
+    if kind == "dedupe":
+        return streams.dedupe_stream(ratings, sink, checkpoint, once)
+    if kind == "latest":
+        return streams.latest_rating_stream(ratings, sink, checkpoint, once)
+    if kind == "ingest":
+        return streams.ingest_stream(ratings, sink, checkpoint, once)
+    if kind == "windowed":
+        return streams.windowed_counts_stream(ratings, sink, checkpoint, available_now=once)
+    if kind == "activity":
+        tags = streams.arriving(spark, tags_landing, "tags")
+        return streams.activity_stream(ratings, tags, TableSet(spark, tables).movies(), user,
+                                       sink, checkpoint, available_now=once)
+    raise ValueError(f"unknown stream {kind!r}")
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="cinelytics", description=__doc__.splitlines()[0])
     p.add_argument("job", choices=["ranking", "activity", "trend", "ranking-comma", "ingest",
                                    "ranking-from-files", "activity-from-files", "trend-from-files",
                                    "validate", "publish-by-year", "dedupe", "latest-upsert",
-                                   "catalog-upsert", "train-model"])
-    p.add_argument("--tables", required=True, help="folder with <table>.parquet files")
+                                   "catalog-upsert", "train-model",
+                                   *[f"stream-{k}" for k in STREAMS]])
+    p.add_argument("--tables", help="folder with <table>.parquet files")
+    p.add_argument("--landing", help="streams: folder where rating files land")
+    p.add_argument("--tags-landing", help="activity stream: folder where tag files land")
+    p.add_argument("--checkpoint", help="streams: checkpoint folder")
+    p.add_argument("--once", action="store_true", help="streams: process what has arrived, then stop")
     p.add_argument("--output", default="output", help="output folder or target table")
     p.add_argument("--user", default="7")
     p.add_argument("--genre", default="action")
@@ -194,6 +234,13 @@ def main(argv: list[str] | None = None) -> int:
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"cinelytics-{a.job}").getOrCreate()
     job = a.job
+    if job.startswith("stream-"):
+        q = run_stream(spark, job.removeprefix("stream-"), a.landing, a.output, a.checkpoint,
+                       a.tables, a.tags_landing, a.user, a.once)
+        q.awaitTermination()
+        return 0
+    if a.tables is None:
+        p.error("--tables is required")
     if job == "ranking":
         run_ranking(spark, a.tables, a.output)
     elif job == "activity":
