@@ -274,3 +274,14 @@ def test_tag_movie_ratings_against_pandas(spark, data_root):
     got = {x.tag: (x.movies, x.ratings, None if x.avg_rating is None else round(x.avg_rating, 9))
            for x in tag_plans.tag_movie_ratings(spark, tables).collect()}
     assert got == want
+
+
+def test_components_on_a_long_path(spark):
+    # Made-up path graph: user i and user i+1 share movie i, 120 users long,
+    # numbered so that the smallest id sits in the middle.
+    n = 120
+    order = list(range(60, 0, -1)) + list(range(61, n + 1))
+    edges = [(order[k], f"m{k}") for k in range(n - 1)] + [(order[k + 1], f"m{k}") for k in range(n - 1)]
+    df = spark.createDataFrame(edges, "user_id bigint, movie_id string")
+    got = {r.user_id: r.component for r in bipartite_components(df, df.select("user_id")).collect()}
+    assert got == {u: 1 for u in order}
