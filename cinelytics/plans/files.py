@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.time import wall_time, year_of
 from cinelytics.functions.text import genre_contains
 from cinelytics.operators.relational import mean_from_totals, parse_user_id
-from cinelytics.plans.reports import activity_order, ranking_order
+from cinelytics.plans.reports import activity_order, movie_ranking, ranking_order
 from cinelytics.sources.delivered import (
     KNOWN_HEADERS,
     clean_line,
@@ -159,8 +159,6 @@ def trend_from_files(spark: SparkSession, tables: str, genre: str = "action",
 
 def ranking_report_comma(spark: SparkSession, tables: str) -> DataFrame:
     """The title ranking over the quoted ',' catalogue feed and the ratings table."""
-    from cinelytics.plans.reports import movie_ranking
-
     t = TableSet(spark, tables)
     movies = parse_catalog_csv(t.raw_lines()).good.select("movie_id", "title", "genres")
     return movie_ranking(movies, t.ratings())

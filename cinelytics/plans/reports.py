@@ -2,7 +2,8 @@
 
 Each report is a function from DataFrames to a DataFrame, plus a text form
 that is exactly what the report writer puts in its output folder. The
-``*_query`` functions at the bottom run a report over a folder of tables.
+functions of (spark, tables) at the bottom run a report over a folder of
+tables.
 """
 
 from __future__ import annotations

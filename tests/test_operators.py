@@ -6,7 +6,6 @@ import math
 import unicodedata
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from cinelytics.operators.graph import bipartite_components
