@@ -164,7 +164,7 @@ def trend_report_text(spark: SparkSession, tables: str, genre: str = "Sci-Fi",
     return genre_trend_lines(genre_trend_report(spark, tables, genre, tz))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 
 # Usable ratings in DuckDB SQL: text without surrounding blanks, a decimal
 # number from 0.5 to 5.0 in half steps.
