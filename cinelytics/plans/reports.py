@@ -222,3 +222,20 @@ WITH t AS (
   GROUP BY 1)
 SELECT year, '(' || year || ',' || n || ')' AS line FROM t ORDER BY year
 """
+
+ACTIVITY_REPORT_TEXT_SQL = """
+WITH ev AS (
+  SELECT movie_id, rating AS value, epoch_s, 'rating' AS kind FROM ratings
+  WHERE user_id = 7 AND epoch_s IS NOT NULL
+  UNION ALL
+  SELECT movie_id, tag, epoch_s, 'tag' FROM tags WHERE user_id = 7 AND epoch_s IS NOT NULL),
+j AS (
+  SELECT ev.*, m.title, timezone('America/Los_Angeles', to_timestamp(ev.epoch_s)) AS l,
+         make_timestamp(ev.epoch_s * 1000000) AS u
+  FROM ev JOIN movies m ON ev.movie_id = m.movie_id)
+SELECT row_number() OVER (ORDER BY epoch_s DESC, title, kind, value NULLS FIRST) AS seq,
+       '(' || strftime(l, '%a %b %d %H:%M:%S ')
+           || CASE WHEN l - u = INTERVAL '-8 hours' THEN 'PST' ELSE 'PDT' END
+           || strftime(l, ' %Y') || ',(' || title || ',' || coalesce(value, 'null') || '))' AS line
+FROM j ORDER BY seq
+"""
