@@ -196,3 +196,14 @@ SELECT r.user_id, r.movie_id, r.v AS rating, r.epoch_s, r.received_at,
 FROM r WHERE {_OK} AND r.epoch_s IS NOT NULL AND r.movie_id IN (SELECT movie_id FROM movies)
 ORDER BY ALL
 """
+
+VALIDATE_TAGS_SQL = r"""
+SELECT t.user_id, t.movie_id, t.tag, t.epoch_s, t.received_at,
+       CASE WHEN t.movie_id IS NULL THEN 'movie_id_null'
+            WHEN m.movie_id IS NULL THEN 'unknown_movie'
+            WHEN t.tag IS NULL OR regexp_replace(t.tag, '[\s\p{Z}\x{85}]', '', 'g') = '' THEN 'tag_empty'
+            WHEN t.epoch_s IS NULL THEN 'epoch_null' END AS reason
+FROM tags t LEFT JOIN movies m ON t.movie_id = m.movie_id
+WHERE reason IS NOT NULL
+ORDER BY ALL
+"""

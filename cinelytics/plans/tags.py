@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.text import normalize_tag
 from cinelytics.operators.relational import rating_totals, top_n_per_group, used_ratings
+from cinelytics.plans.reports import USED_RATINGS_SQL
 from cinelytics.sources.tables import TableSet
 
 
@@ -64,3 +65,11 @@ u AS (SELECT n.movie_id, t AS tag, count(*) AS uses FROM n JOIN movies m ON n.mo
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY uses DESC, tag) AS INTEGER) AS rank FROM u)
 SELECT movie_id, rank, tag, uses FROM r WHERE rank <= 3 ORDER BY movie_id, rank
 """
+
+TAG_MOVIE_RATINGS_SQL = "WITH " + USED_RATINGS_SQL + f""",
+n AS (SELECT movie_id, {_NORM} AS t FROM tags),
+c AS (SELECT DISTINCT n.t, n.movie_id FROM n JOIN movies m ON n.movie_id = m.movie_id WHERE n.t IS NOT NULL),
+pm AS (SELECT movie_id, count(*) AS k, sum(v) AS s FROM used GROUP BY movie_id)
+SELECT c.t AS tag, count(*) AS movies, coalesce(sum(pm.k), 0) AS ratings, sum(pm.s) / sum(pm.k) AS avg_rating
+FROM c LEFT JOIN pm ON c.movie_id = pm.movie_id GROUP BY c.t ORDER BY c.t
+"""
