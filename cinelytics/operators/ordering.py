@@ -52,11 +52,12 @@ def with_positions(df: DataFrame, order: Sequence[Column | str],
 
 
 def with_running_sums(df: DataFrame, order: Sequence[Column | str],
-                      sums: dict[str, Column | str]) -> DataFrame:
+                      sums: dict[str, Column | str], totals: bool = False) -> DataFrame:
     """Add inclusive running sums in a global order, one column per entry of ``sums``.
 
     Same scheme as :func:`with_positions`: each partition sums its own rows in
-    order and a per-partition total table supplies the offsets.
+    order and a per-partition total table supplies the offsets. With
+    ``totals`` a ``<name>_total`` column holds each grand total too.
     """
     mid = "_cine_mid"
     part = "_cine_part"
@@ -64,11 +65,13 @@ def with_running_sums(df: DataFrame, order: Sequence[Column | str],
         df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()))
     ranked = ranked.withColumn(part, F.shiftright(F.col(mid), _PARTITION_SHIFT))
     values = {name: (F.col(c) if isinstance(c, str) else c) for name, c in sums.items()}
-    totals = ranked.groupBy(part).agg(*[F.sum(v).alias(f"_cine_t_{n}") for n, v in values.items()])
+    per_part = ranked.groupBy(part).agg(*[F.sum(v).alias(f"_cine_t_{n}") for n, v in values.items()])
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(part, *[
+    everything = Window.partitionBy(F.lit(0))
+    offsets = per_part.select(part, *[
         F.coalesce(F.sum(f"_cine_t_{n}").over(before), F.lit(0)).alias(f"_cine_o_{n}")
-        for n in values])
+        for n in values], *[
+        F.sum(f"_cine_t_{n}").over(everything).alias(f"{n}_total") for n in values if totals])
     inside = Window.partitionBy(part).orderBy(mid).rowsBetween(Window.unboundedPreceding, 0)
     out = ranked.join(F.broadcast(offsets), part)
     for n, v in values.items():

@@ -110,11 +110,13 @@ def title_rank_numbers(spark: SparkSession, tables: str) -> DataFrame:
     t = TableSet(spark, tables)
     titles = per_title_counts(t)
     hist = titles.groupBy("rating_count").agg(F.count("*").alias("k"))
-    desc = with_running_sums(hist, [F.desc("rating_count")], {"rank": F.lit(1), "at_or_above": "k"})
-    both = with_running_sums(desc, [F.asc("rating_count")], {"up_to": "k"})
-    scale = both.select(
-        "rating_count", F.col("rank").cast("bigint").alias("rank"),
-        ((F.col("up_to") - F.col("k")) / (F.col("up_to") - F.col("k") + F.col("at_or_above"))).alias("pct"))
+    # Ascending: counts up to this one, and titles up to it; totals give the rest.
+    asc = with_running_sums(hist, [F.asc("rating_count")], {"counts": F.lit(1), "titles": "k"},
+                            totals=True)
+    scale = asc.select(
+        "rating_count",
+        (F.col("counts_total") - F.col("counts") + 1).cast("bigint").alias("rank"),
+        ((F.col("titles") - F.col("k")) / F.col("titles_total")).alias("pct"))
     return titles.join(scale, "rating_count", "inner").select("title", "rating_count", "rank", "pct")
 
 
