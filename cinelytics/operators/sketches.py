@@ -22,20 +22,25 @@ def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
 
 
 def value_quantiles(counts: DataFrame, group: Sequence[str], value: str, count: str,
-                    probs: dict[str, float]) -> DataFrame:
+                    probs: dict[str, float], rank_tolerance: float = 0.0) -> DataFrame:
     """Quantiles per group from a (group, value, count) histogram.
 
-    The q-quantile is the smallest value whose cumulative count reaches q·n.
-    Exact, and cheap whenever values take few distinct levels (star ratings
+    The q-quantile is the smallest value whose rank (count of values up to
+    it) lies within ``rank_tolerance``·n of q·n; when no value's rank is that
+    close, it is the exact lower quantile, the smallest value whose rank
+    reaches q·n. Cheap whenever values take few distinct levels (star ratings
     take ten): each window partition holds one group's distinct values.
     """
     w = Window.partitionBy(*group).orderBy(value)
     cum = F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum(count).over(Window.partitionBy(*group))
     h = counts.select(*group, value, cum.alias("_cum"), total.alias("_n"))
-    return h.groupBy(*group).agg(*[
-        F.min(F.when(F.col("_cum") >= q * F.col("_n"), F.col(value))).alias(name)
-        for name, q in probs.items()])
+    def pick(q: float) -> Column:
+        close = F.abs(F.col("_cum") - q * F.col("_n")) <= rank_tolerance * F.col("_n")
+        return F.coalesce(F.min(F.when(close, F.col(value))),
+                          F.min(F.when(F.col("_cum") >= q * F.col("_n"), F.col(value))))
+
+    return h.groupBy(*group).agg(*[pick(q).alias(name) for name, q in probs.items()])
 
 
 _SUMMARY_SCHEMA = T.StructType([

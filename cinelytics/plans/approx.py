@@ -32,7 +32,7 @@ def approx_median_rating_by_genre(spark: SparkSession, tables: str) -> DataFrame
     per_genre_value = (per_movie_value.join(explode_genres(t.movies(), "movie_id"), "movie_id")
                        .groupBy("genre", "rating").agg(F.sum("n").alias("n")))
     return value_quantiles(per_genre_value, ["genre"], "rating", "n",
-                           {"q1": 0.25, "median": 0.5, "q3": 0.75})
+                           {"q1": 0.25, "median": 0.5, "q3": 0.75}, rank_tolerance=0.01)
 
 
 def approx_heavy_tags(spark: SparkSession, tables: str) -> DataFrame:

@@ -123,6 +123,29 @@ def test_value_quantiles(spark):
     df = spark.createDataFrame(rows, "g string, v double, n long")
     got = {r.g: (r.lo, r.mid) for r in value_quantiles(df, ["g"], "v", "n", {"lo": 0.25, "mid": 0.5}).collect()}
     assert got == {"a": (2.0, 2.0), "b": (4.0, 4.0)}
+    # Ranks of a: 2, 5, 10 of n = 10. The median's exact lower value is 2.0
+    # (rank 5 reaches 5); with a tolerance of 0.3 n, 1.0 (rank 2) is close
+    # enough for the first quartile (2.5).
+    tol = {r.g: r.lo for r in value_quantiles(df, ["g"], "v", "n", {"lo": 0.25}, 0.3).collect()}
+    assert tol["a"] == 1.0
+
+
+def test_genre_quartiles_meet_the_rank_rule(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    t = TableSet(spark, tables)
+    from cinelytics.operators.relational import explode_genres, used_ratings
+
+    rows = used_ratings(t.ratings()).join(explode_genres(t.movies(), "movie_id"), "movie_id")
+    per = {}
+    for r in rows.groupBy("genre", "rating").count().collect():
+        per.setdefault(r.genre, {})[r.rating] = r["count"]
+    for r in approx.approx_median_rating_by_genre(spark, tables).collect():
+        hist = per[r.genre]
+        n = sum(hist.values())
+        for q, v in [(0.25, r.q1), (0.5, r.median), (0.75, r.q3)]:
+            below = sum(c for x, c in hist.items() if x < v)
+            upto = below + hist[v]
+            assert below - 0.01 * n <= q * n <= upto + 0.01 * n
 
 
 def _norm(s):
