@@ -70,3 +70,19 @@ def test_safe_folder_names(name):
 def test_unsafe_folder_names(name):
     with pytest.raises(ValueError):
         safe_folder_name(name)
+
+
+def test_uncommitted_snapshots_are_never_read(spark, scratch):
+    root = os.path.join(scratch, "keyed")
+    table = SnapshotTable(spark, root)
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert table.write(first, 1)
+    # A write that stopped before its commit record: data without a commit.
+    spark.createDataFrame([(1, "stale")], "k int, v string").write.parquet(
+        os.path.join(root, "data", "snapshot=000000002-crashed"))
+    assert table.versions() == [1]
+    assert [tuple(r) for r in table.latest().collect()] == [(1, "a")]
+    assert not table.write(first, 1)
+    assert table.write(spark.createDataFrame([(1, "b")], "k int, v string"), 2)
+    assert [tuple(r) for r in table.latest().collect()] == [(1, "b")]
+    assert sorted(tuple(r) for r in table.read_all().collect()) == [(1, "a"), (1, "b")]
