@@ -33,6 +33,7 @@ from cinelytics.sources.delivered import (
     parse_tag_lines,
 )
 from cinelytics.sources.tables import TableSet
+from cinelytics.sources.text_files import read_delivered_folder
 from cinelytics.streaming import jobs as streams
 
 log = logging.getLogger("cinelytics.jobs")
@@ -80,9 +81,14 @@ def run_ranking_comma(spark: SparkSession, tables: str, output: str, parts: int
     return path
 
 
-def run_ingest(spark: SparkSession, tables: str, output: str) -> dict[str, str]:
-    """Parse every delivered feed into typed tables plus one quarantine table per feed."""
-    raw = TableSet(spark, tables).raw_lines()
+def run_ingest(spark: SparkSession, tables: str | None, output: str,
+               delivered: str | None = None) -> dict[str, str]:
+    """Parse every delivered feed into typed tables plus one quarantine table per feed.
+
+    Lines come from the stored line table in ``tables``, or with ``delivered``
+    straight from text files in ``<delivered>/<feed>/`` folders.
+    """
+    raw = read_delivered_folder(spark, delivered) if delivered else TableSet(spark, tables).raw_lines()
     written = {}
     for name, parse in [("ratings", parse_rating_lines), ("tags", parse_tag_lines),
                         ("movies_semicolon", parse_catalog_semicolon),
@@ -225,6 +231,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tags-landing", help="activity stream: folder where tag files land")
     p.add_argument("--checkpoint", help="streams: checkpoint folder")
     p.add_argument("--once", action="store_true", help="streams: process what has arrived, then stop")
+    p.add_argument("--delivered", help="ingest: folder with one subfolder of text files per feed")
     p.add_argument("--output", default="output", help="output folder or target table")
     p.add_argument("--user", default="7")
     p.add_argument("--genre", default="action")
@@ -238,6 +245,9 @@ def main(argv: list[str] | None = None) -> int:
                        a.tables, a.tags_landing, a.user, a.once)
         q.awaitTermination()
         return 0
+    if job == "ingest" and a.delivered:
+        run_ingest(spark, None, a.output, a.delivered)
+        return 0
     if a.tables is None:
         p.error("--tables is required")
     if job == "ranking":

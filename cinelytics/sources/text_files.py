@@ -13,6 +13,7 @@ needs are additionally checked with ``raise_error``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,3 +126,29 @@ def read_delivered_lines(spark: SparkSession, path: str, feed: str) -> DataFrame
     lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return lines.select(F.lit(feed).alias("feed"), "file_name",
                         (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+DELIVERED_FEEDS = ("movies", "movies_csv", "ratings", "tags")
+
+
+def read_delivered_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All delivered files under ``root/<feed>/`` as a line table.
+
+    Columns match the stored line table (line_id, feed, file_name, line_no,
+    line); line_id is null because files carry no delivery-wide line number.
+    Feeds without a folder are skipped.
+    """
+    parts = []
+    for feed in DELIVERED_FEEDS:
+        try:
+            lines = read_delivered_lines(spark, f"{root.rstrip('/')}/{feed}", feed)
+        except AnalysisException:
+            continue
+        parts.append(lines.select(F.lit(None).cast("bigint").alias("line_id"), "feed", "file_name",
+                                  "line_no", "line"))
+    if not parts:
+        raise FileNotFoundError(f"no delivered feed folders under {root}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

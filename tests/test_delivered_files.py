@@ -22,7 +22,7 @@ NUM = re.compile(r"[0-9]+(\.[0-9]+)?")
 
 
 def _clean(line: str) -> str:
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     if line.endswith("\r"):
         line = line[:-1]
@@ -191,3 +191,29 @@ def _unjoined(spark, tables):
     good = parse_rating_lines(raw).good
     movies = parse_catalog_semicolon(raw).good.select("movie_id").distinct()
     return good.join(movies, "movie_id", "left_anti").count()
+
+
+def test_ingest_from_delivered_text_folders(spark, scratch):
+    import os
+
+    from cinelytics.jobs import run_ingest
+
+    # Made-up delivery: a rating file with a header, a byte-order mark, a
+    # CRLF line and a bad line; a tag file with a quoted comma; no catalogue.
+    root = os.path.join(scratch, "delivered")
+    os.makedirs(os.path.join(root, "ratings"))
+    os.makedirs(os.path.join(root, "tags"))
+    with open(os.path.join(root, "ratings", "r1.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeffuser,movie,rating,ts\n7,1,4.5,1511719809\r\n8,2,five,1511719810\n9,3,3,1511719811\n")
+    with open(os.path.join(root, "tags", "t1.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('7,1,"dark, gritty",1511719809\n7,1,dark, gritty,1511719809\n')
+    out = os.path.join(scratch, "parsed")
+    run_ingest(spark, None, out, delivered=root)
+    good = sorted((r.user_id, r.movie_id, r.rating, r.epoch_s) for r in
+                  spark.read.parquet(os.path.join(out, "ratings")).collect())
+    assert good == [(7, "1", 4.5, 1511719809), (9, "3", 3.0, 1511719811)]
+    bad = {(r.line_no, r.reason) for r in spark.read.parquet(os.path.join(out, "ratings_quarantine")).collect()}
+    assert bad == {(1, "header"), (3, "bad_rating")}
+    tags = [r.tag for r in spark.read.parquet(os.path.join(out, "tags")).collect()]
+    assert tags == ["dark, gritty"]
+    assert spark.read.parquet(os.path.join(out, "tags_quarantine")).first().reason == "field_count"
