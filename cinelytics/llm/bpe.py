@@ -23,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelytics.llm.words import slices, spans
 
@@ -144,19 +146,18 @@ class PieceTable:
 
 
 def encode_batch(texts: pa.RecordBatch, table: PieceTable) -> Iterator[pa.RecordBatch]:
-    """(id, ids) of each row of (id, text), in several batches."""
+    """(row, ids) of each row of (row, text), in several batches."""
     if len(table.number) > REMEMBERED_PIECES:
         table.clear()
     parts = [(part.column(0), [table.look_up(t or "") for t in part.column(1).to_pylist()])
              for part in slices(texts, "text")]
     table.learn()
-    for ids, pieces in parts:
-        yield pa.RecordBatch.from_arrays([ids, table.token_lists(pieces)], names=["id", "ids"])
+    for rows, pieces in parts:
+        yield pa.RecordBatch.from_arrays([rows, table.token_lists(pieces)], names=["row", "ids"])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id",
-           text_column: str = "text") -> DataFrame:
-    """(id, ids array<int>) for every row: the tokens of its whole text in order."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_column: str = "text") -> DataFrame:
+    """The columns ``keep`` and ``ids``, the tokens of the whole text in order, for every row."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +165,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id",
         for batch in batches:
             yield from encode_batch(batch, table)
 
-    rows = docs.selectExpr(f"`{id_column}` as id", f"`{text_column}` as text")
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+    rows = docs.select(F.struct(*keep).alias("row"), F.col(text_column).alias("text"))
+    schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return rows.mapInArrow(run, schema).select("row.*", "ids")
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.llm.components import connected_components
-from cinelytics.llm.tables import CodeFilter, stored
+from cinelytics.llm.tables import CodeFilter, runs_of_rows, stored
 from cinelytics.llm.words import BLANKS, byte_table, find_words, mix, sequence_codes, slices
 
 LETTERS = byte_table(BLANKS, fold_case=True)
@@ -160,21 +160,12 @@ def confirm(members: DataFrame, percent: int) -> DataFrame:
     """(a, b): digests linked within each group of rows (family, x, y, digest, shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held = None, []
-        for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("family", "x", "y")))
-            for key, digest, shingles in zip(keys, batch.column("digest").to_pylist(), batch.column("shingles")):
-                if key != group:
-                    yield from finish(held)
-                    group, held = key, []
-                held.append((digest, np.frombuffer(shingles.as_buffer(), np.uint64)))
-        yield from finish(held)
-
-    def finish(held: list[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        if len(held) > 1:
-            links = spanning_links([s for _, s in held], percent)
-            yield pa.RecordBatch.from_arrays([pa.array([held[i][0] for i, _ in links], pa.int64()),
-                                              pa.array([held[j][0] for _, j in links], pa.int64())], names=["a", "b"])
+        for group in runs_of_rows(batches, ["family", "x", "y"]):
+            if len(group) > 1:
+                links = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()], percent)
+                names = group["digest"].to_pylist()
+                yield pa.RecordBatch.from_arrays([pa.array([names[i] for i, _ in links], pa.int64()),
+                                                  pa.array([names[j] for _, j in links], pa.int64())], names=["a", "b"])
 
     return (members.repartition("family", "x", "y").sortWithinPartitions("family", "x", "y")
             .mapInArrow(run, "a long, b long"))

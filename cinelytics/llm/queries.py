@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import benchmark, bpe, language, near_copies, repeats
+from cinelytics.llm import benchmark, bpe, credentials, language, near_copies, page_text, personal_data as pii, repeats, vectors
 from cinelytics.llm.tables import table
 
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
@@ -28,7 +28,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document's tokens."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = bpe.encode(table(spark, folder, "documents"), vocabulary)
+    tokens = bpe.encode(table(spark, folder, "documents"), vocabulary, ["doc_id"])
     counted = tokens.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                             F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
     return bpe.decode(counted, vocabulary).select(
@@ -55,3 +55,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): documents grouped by overlap of their word pairs."""
     return near_copies.near_copies(table(spark, folder, "documents"), size=2)
+
+
+def span_columns(base: tuple[str, ...]) -> list:
+    """Digest of the spans of the given kinds, and the text of all spans."""
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    return [*(F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base),
+            F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+            joined(F.col("spans")).alias("spans")]
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans): personal data in every document."""
+    found = pii.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *span_columns(("email", "ip", "card", "phone")))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_assign, n_access, n_hex, base_sha256, spans): credentials in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = credentials.find_credentials(docs, credentials.learn_formats(docs))
+    return found.select("doc_id", *span_columns(("assign", "access", "hex")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, url, text, n_chars): the main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """(vec_id, n_links, component_id, kept): embeddings grouped by a cosine of at least 0.95."""
+    return vectors.similar_vectors(table(spark, folder, "embeddings"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +56,40 @@ class CodeFilter:
 
     def __getstate__(self) -> dict:
         return {"bits": self.bits, "words": self.words}
+
+
+def sample_by_label(rows: DataFrame, label: str, value: str, per_label: int) -> list[tuple]:
+    """About ``per_label`` distinct values of each label, as sorted (label, value) pairs on the driver.
+
+    Values are chosen by a hash of themselves, so the same rows give the same
+    sample in any order. Labels must be few; null labels and values are left out.
+    """
+    rows = stored(rows.select(F.col(label).alias("label"), F.col(value).alias("value"))
+                  .where("label is not null and value is not null")
+                  .groupBy("label", F.xxhash64("value").alias("code")).agg(F.min("value").alias("value")))
+    share = {r["label"]: min(1.0, per_label / r["n"]) for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    if not share:
+        return []
+    limit = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("label")]
+    chosen = rows.where(F.pmod("code", F.lit(1 << 20)) < limit * (1 << 20)).select("label", "value").toArrow()
+    return sorted(zip(chosen["label"].to_pylist(), chosen["value"].to_pylist()))
+
+
+def runs_of_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each run with equal keys as one table, across the bounds of batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        values = list(zip(*(batch.column(k).to_pylist() for k in keys)))
+        start = 0
+        for i, value in enumerate(values):
+            if value != last:
+                if i > start:
+                    held.append(batch.slice(start, i - start))
+                if held:
+                    yield pa.Table.from_batches(held)
+                held, start, last = [], i, value
+        if len(values) > start:
+            held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
