@@ -97,7 +97,10 @@ def word_probabilities(evidence: np.ndarray, lengths: np.ndarray, start: np.ndar
 
 
 def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7) -> LanguageField:
-    """Fit a field to labelled texts by gradient ascent on the likelihood of the labels."""
+    """Fit a field to labelled texts by gradient ascent on the likelihood of the labels.
+
+    Without a labelled word the field knows no language and labels every text ``und``.
+    """
     languages = sorted(set(labels))
     order = np.random.default_rng(seed)
     passages = []
@@ -111,6 +114,8 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7)
     order.shuffle(passages)
     stream = [(w, k) for words, k in passages for w in words]
     vocabulary: dict[str, int] = {}
+    if not stream:
+        return LanguageField([], np.zeros((WEIGHT_ROWS, 0), np.float32), np.zeros(0), np.zeros((0, 0)))
     ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for w, _ in stream], np.int64)
     truth = np.array([k for _, k in stream], np.int64)
     features = feature_table(list(vocabulary))
