@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelytics.llm.words import slices
+from cinelytics.llm.words import mix, slices
 
 UNKNOWN = "und"
 CHAIN = 64
 WEIGHT_ROWS = 1 << 16
-FEATURES = 24
+FEATURES = 23
 REMEMBERED_WORDS = 300_000
 LETTERS = regex.compile(r"\p{L}++")
 
@@ -48,30 +48,41 @@ class LanguageField(NamedTuple):
     change: np.ndarray
 
 
-def word_features(word: str) -> list[int]:
-    """Rows of the weight table for a word in lower case; at most ``FEATURES``."""
-    edged = f"<{word}>"
-    names = {"=" + word, *(f"^{word[:n]}" for n in (1, 2, 3)), *(f"${word[-n:]}" for n in (1, 2, 3, 4))}
-    grams = dict.fromkeys(edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1))
-    rows = [zlib.crc32(name.encode()) % (WEIGHT_ROWS - 1) + 1 for name in [*names, *grams]]
-    return rows[:FEATURES]
+def characters(texts: list[str], width: int) -> list[np.ndarray]:
+    """The first ``width`` characters of all texts as columns of numbers; 0 after a text's end."""
+    return list(np.array(texts, f"U{width}").view(np.uint32).reshape(len(texts), width).T.astype(np.uint64))
 
 
 def feature_table(words: list[str]) -> np.ndarray:
+    """Rows of the weight table for each word in lower case; 0 where it has fewer features.
+
+    Features are the word itself, its first one to three and last one to four
+    letters, and the runs of two and three letters that begin in its first eight places.
+    """
+    if not words:
+        return np.zeros((0, FEATURES), np.int32)
+    whole = np.fromiter((zlib.crc32(w.encode()) + 1 for w in words), np.uint64, len(words))
+    first = characters([w[:3] for w in words], 3)
+    last = characters([w[:-5:-1] for w in words], 4)
+    edged = characters([f"<{w[:9]}>" for w in words], 9)
+    parts = [(0, [whole]), *((1, first[:n]) for n in (1, 2, 3)), *((2, last[:n]) for n in (1, 2, 3, 4)),
+             *((3, edged[i : i + n]) for n in (2, 3) for i in range(10 - n))]
     table = np.zeros((len(words), FEATURES), np.int32)
-    for i, word in enumerate(words):
-        rows = word_features(word)
-        table[i, : len(rows)] = rows
+    for i, (kind, columns) in enumerate(parts):
+        code = np.full(len(words), kind + 1, np.uint64)
+        for column in columns:
+            code = mix(code * np.uint64(0x110000) + column)
+        table[:, i] = np.where(columns[-1] > 0, code % np.uint64(WEIGHT_ROWS - 1) + np.uint64(1), 0)
     return table
 
 
 def word_probabilities(evidence: np.ndarray, lengths: np.ndarray, start: np.ndarray,
-                       change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                       change: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over many chains at once.
 
     ``evidence`` has the shape (chains, words, languages), not negative and
     zero beyond a chain's length. Returns the probability of each language at
-    each word, and of each change summed over all neighbouring words.
+    each word, and the forward and backward messages.
     """
     chains, width, _ = evidence.shape
     ahead = np.empty_like(evidence)
@@ -90,10 +101,16 @@ def word_probabilities(evidence: np.ndarray, lengths: np.ndarray, start: np.ndar
     both = ahead * behind
     both /= np.maximum(both.sum(2, keepdims=True), 1e-30)
     both *= inside[:, :, None]
+    return both, ahead, behind
+
+
+def expected_changes(evidence: np.ndarray, lengths: np.ndarray, change: np.ndarray, ahead: np.ndarray,
+                     behind: np.ndarray) -> np.ndarray:
+    """How many changes from each language to each other are expected between neighbouring words."""
     left, right = ahead[:, :-1], behind[:, 1:] * evidence[:, 1:]
     total = np.einsum("cti,ij,ctj->ct", left, change, right)
-    share = inside[:, 1:] / np.maximum(total, 1e-30)
-    return both, np.einsum("cti,ct,ctj->ij", left, share, right) * change
+    share = (np.arange(1, evidence.shape[1]) < lengths[:, None]) / np.maximum(total, 1e-30)
+    return np.einsum("cti,ct,ctj->ij", left, share, right) * change
 
 
 def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7) -> LanguageField:
@@ -135,8 +152,9 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7)
         score = weights[features].sum(1)
         evidence = np.zeros((chains * CHAIN, n))
         evidence[:k] = np.exp(score - score.max(1, keepdims=True))[ids]
-        found, moved = word_probabilities(evidence.reshape(chains, CHAIN, n), lengths,
-                                          np.exp(start), np.exp(change))
+        evidence = evidence.reshape(chains, CHAIN, n)
+        found, ahead, behind = word_probabilities(evidence, lengths, np.exp(start), np.exp(change))
+        moved = expected_changes(evidence, lengths, np.exp(change), ahead, behind)
         expected = np.stack([np.bincount(ids, found.reshape(-1, n)[:k, j], len(vocabulary))
                              for j in range(n)], 1)
         missing = seen - expected
@@ -215,7 +233,7 @@ class Labeller:
         evidence = np.zeros((len(of) * CHAIN, len(self.field.languages)), np.float32)
         at = np.arange(sizes.sum()) + np.repeat(first * CHAIN - np.cumsum(sizes) + sizes, sizes)
         evidence[at] = self.evidence[np.concatenate(words)]
-        found, _ = word_probabilities(evidence.reshape(len(of), CHAIN, -1), lengths, self.start, self.change)
+        found, _, _ = word_probabilities(evidence.reshape(len(of), CHAIN, -1), lengths, self.start, self.change)
         total = np.zeros((len(texts), found.shape[2]))
         np.add.at(total, of, found.sum(1))
         best = total.argmax(1)
