@@ -16,7 +16,7 @@ from cinelytics.llm import benchmark, bpe, language, near_copies, personal_data
 from cinelytics.llm.tables import stored, table
 
 # Least mean probability of a document's language over its words.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
