@@ -34,7 +34,9 @@ SPLIT_PATTERN = regex.compile(
     r" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Distinct pieces a task remembers between batches; beyond, it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
+# New pieces whose merges are replayed together; more would save little time and take more memory.
+REPLAYED_PIECES = 50_000
 
 
 class Vocabulary(NamedTuple):
@@ -149,8 +151,11 @@ def encode_batch(texts: pa.RecordBatch, table: PieceTable) -> Iterator[pa.Record
     """(row, ids) of each row of (row, text), in several batches."""
     if len(table.number) > REMEMBERED_PIECES:
         table.clear()
-    parts = [(part.column(0), [table.look_up(t or "") for t in part.column(1).to_pylist()])
-             for part in slices(texts, "text")]
+    parts = []
+    for part in slices(texts, "text"):
+        parts.append((part.column(0), [table.look_up(t or "") for t in part.column(1).to_pylist()]))
+        if len(table.number) - len(table.counts) > REPLAYED_PIECES:
+            table.learn()
     table.learn()
     for rows, pieces in parts:
         yield pa.RecordBatch.from_arrays([rows, table.token_lists(pieces)], names=["row", "ids"])
