@@ -114,3 +114,13 @@ def test_ingest_validate_and_file_jobs(spark, data_root, scratch):
     deduped = os.path.join(scratch, "deduped")
     run_dedupe(spark, tables, deduped)
     assert spark.read.parquet(deduped).count() == quality.dedupe_ratings(spark, tables).count()
+
+
+def test_unfinished_commit_record_does_not_block_a_retry(spark, scratch):
+    root = os.path.join(scratch, "keyed")
+    # What a write leaves that stopped while its record was being written.
+    os.makedirs(os.path.join(root, "commits", "v=1", "attempt=stopped", "_temporary", "0"))
+    table = SnapshotTable(spark, root)
+    assert table.versions() == []
+    assert table.write(spark.createDataFrame([(1, "a")], "k int, v string"), 1)
+    assert table.versions() == [1] and table.latest().count() == 1
