@@ -32,10 +32,9 @@ EPOCH_SECONDS_LIMIT = 10**11
 _INTEGER = r"^-?[0-9]{1,18}$"
 
 # Standard CSV: '"' quotes a field and a doubled '"' inside it is one quote.
-# Empty fields stay '' (the null marker is a control character that never
-# occurs in text), so a missing field is the only source of null.
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0001",
-                "mode": "PERMISSIVE"}
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Ends every parsed line as a field of its own; a control character that never occurs in text.
+_LINE_END = "\u0002"
 
 REJECT_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
@@ -59,11 +58,24 @@ def clean_line(line: Column | str = "line") -> Column:
 def unquote_field(field: Column) -> Column:
     """Strip blanks and, if the field is wholly in double quotes, the quotes."""
     f = strip_blanks(field)
-    quoted = (F.length(f) >= 3) & f.startswith('"') & f.endswith('"')
+    quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
     return strip_blanks(F.when(quoted, inner).otherwise(f))
 
 
+def csv_fields(text: Column, count: int) -> Column:
+    """The fields of a line under standard CSV quoting, or null unless there are exactly ``count``.
+
+    The CSV parser returns null both for an empty field and for a missing one.
+    A last field added to the line tells them apart: its place gives the number
+    of fields, and nulls before it are empty texts.
+    """
+    schema = ", ".join(f"f{i} STRING" for i in range(count + 1))
+    parsed = F.from_csv(F.concat(text, F.lit("," + _LINE_END)), schema, _CSV_OPTIONS)
+    fields = F.array(*[F.coalesce(parsed[f"f{i}"], F.lit("")) for i in range(count)])
+    return F.when(parsed[f"f{count}"] == _LINE_END, fields)
+
+
 def computed_once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
     """Add ``fields`` to ``df`` so that each is evaluated once per row.
 
@@ -139,18 +151,17 @@ def parse_tag_lines(raw_lines: DataFrame) -> ParsedFeed:
     lines = raw_lines.where(F.col("feed") == "tags")
     keep = ["line_id", "file_name", "line_no", "line"]
     staged = computed_once(lines, keep, {"_text": clean_line("line")})
-    schema = "f1 STRING, f2 STRING, f3 STRING, f4 STRING, f5 STRING"
-    staged = computed_once(staged, [*keep, "_text"], {"_p": F.from_csv("_text", schema, _CSV_OPTIONS)})
+    staged = computed_once(staged, [*keep, "_text"], {"_p": csv_fields(F.col("_text"), 4)})
     staged = computed_once(staged, [*keep, "_text", "_p"], {
-        "_user": strip_blanks("_p.f1"), "_movie": strip_blanks("_p.f2"),
-        "_epoch": strip_blanks("_p.f4")})
+        "_user": strip_blanks(F.get("_p", 0)), "_movie": strip_blanks(F.get("_p", 1)),
+        "_epoch": strip_blanks(F.get("_p", 3))})
     user = F.col("_user")
     movie = F.col("_movie")
     epoch = F.col("_epoch")
     staged = staged.withColumn("reason", _first_reason(
         (strip_blanks("_text") == "", "blank_line"),
         (F.col("_text") == TAGS_HEADER, "header"),
-        (F.col("_p.f4").isNull() | F.col("_p.f5").isNotNull(), "field_count"),
+        (F.col("_p").isNull(), "field_count"),
         (~user.rlike(_INTEGER), "bad_user_id"),
         (movie == "", "empty_movie_id"),
         (~epoch.rlike(_INTEGER), "bad_epoch"),
@@ -160,7 +171,7 @@ def parse_tag_lines(raw_lines: DataFrame) -> ParsedFeed:
         "line_id",
         user.try_cast("bigint").alias("user_id"),
         movie.alias("movie_id"),
-        F.col("_p.f3").alias("tag"),
+        F.get("_p", 2).alias("tag"),
         epoch.try_cast("bigint").alias("epoch_s"),
     ])
 
@@ -200,11 +211,4 @@ def parse_catalog_semicolon(raw_lines: DataFrame) -> ParsedFeed:
 def parse_catalog_csv(raw_lines: DataFrame) -> ParsedFeed:
     """The ','-separated catalogue under standard CSV quoting; blanks are kept."""
     lines = raw_lines.where(F.col("feed") == "movies_csv")
-    schema = "f1 STRING, f2 STRING, f3 STRING, f4 STRING"
-
-    def fields(text):
-        p = F.from_csv(text, schema, _CSV_OPTIONS)
-        return F.array(p["f1"], p["f2"], p["f3"], p["f4"])
-
-    return _catalog(lines, fields,
-                    lambda f: F.get(f, 2).isNotNull() & F.get(f, 3).isNull())
+    return _catalog(lines, lambda text: csv_fields(text, 3), lambda fields: fields.isNotNull())

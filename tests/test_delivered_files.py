@@ -15,6 +15,7 @@ from cinelytics.sources.delivered import (
     parse_rating_lines,
     parse_tag_lines,
 )
+from cinelytics.sources import delivered
 from cinelytics.sources.tables import TableSet
 
 INT = re.compile(r"-?[0-9]{1,18}")
@@ -217,3 +218,30 @@ def test_ingest_from_delivered_text_folders(spark, scratch):
     tags = [r.tag for r in spark.read.parquet(os.path.join(out, "tags")).collect()]
     assert tags == ["dark, gritty"]
     assert spark.read.parquet(os.path.join(out, "tags_quarantine")).first().reason == "field_count"
+
+
+def _lines(spark, feed, lines):
+    """Made-up lines of one delivered file, after a header."""
+    return spark.createDataFrame([(i, feed, "f", i + 2, line) for i, line in enumerate(lines)],
+                                 "line_id long, feed string, file_name string, line_no long, line string")
+
+
+def _outcome(parsed):
+    good = {r["line_id"]: tuple(r)[1:] for r in parsed.good.collect()}
+    return good | {r["line_id"]: r["reason"] for r in parsed.rejected.collect()}
+
+
+def test_empty_first_middle_last_and_extra_fields(spark):
+    tags = _outcome(delivered.parse_tag_lines(_lines(spark, "tags", [
+        '7,1,tag,1511719809', '7,1,tag,1511719809,', '7,1,,1511719809', '7,1,"",1511719809', ',1,tag,1511719809',
+        '7,,tag,1511719809', '7,1,tag,', '7,1,tag', '7,1,"a, ""b""",1511719809', '7,1,a,b,1511719809', '7,1,"open,1511719809'])))
+    good = (7, "1", "tag", 1511719809)
+    assert [tags[i] for i in range(11)] == [
+        good, "field_count", (7, "1", "", 1511719809), (7, "1", "", 1511719809), "bad_user_id", "empty_movie_id",
+        "bad_epoch", "field_count", (7, "1", 'a, "b"', 1511719809), "field_count", "field_count"]
+    movies = _outcome(delivered.parse_catalog_csv(_lines(spark, "movies_csv", [
+        "5,Title,", "5,Title,Drama,", "5,,Drama", ",Title,Drama", '5," T, ""x"" ",Drama', "5,Title"])))
+    assert [movies[i] for i in range(6)] == [
+        ("5", "Title", ""), "field_count", ("5", "", "Drama"), "empty_movie_id", ("5", ' T, "x" ', "Drama"), "field_count"]
+    ratings = _outcome(delivered.parse_rating_lines(_lines(spark, "ratings", ['7,"",4.0,1511719809', '"7","1","4.0","1511719809"'])))
+    assert ratings[0] == "empty_movie_id" and ratings[1][:2] == (7, "1")
