@@ -42,9 +42,14 @@ def approx_heavy_tags(spark: SparkSession, tables: str) -> DataFrame:
 
 def sample_ratings(spark: SparkSession, tables: str, fraction: float = 0.01,
                    seed: int = 20240531) -> DataFrame:
-    """A reproducible Bernoulli sample of rating rows (each kept with ``fraction``)."""
-    return TableSet(spark, tables).ratings().sample(withReplacement=False, fraction=fraction,
-                                                    seed=seed)
+    """A reproducible sample of rating rows, each kept with a chance of ``fraction``.
+
+    A row is chosen by a hash of the seed, its file and its place in the file, so
+    the sample does not depend on how the input is split into tasks.
+    """
+    ratings = TableSet(spark, tables).ratings()
+    place = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return ratings.where(place < int(fraction * (1 << 40))).select(*ratings.columns)
 
 
 def approx_delay_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:

@@ -307,3 +307,16 @@ def test_components_on_a_long_path(spark):
     df = spark.createDataFrame(edges, "user_id bigint, movie_id string")
     got = {r.user_id: r.component for r in bipartite_components(df, df.select("user_id")).collect()}
     assert got == {u: 1 for u in order}
+
+
+def test_rating_sample_does_not_depend_on_the_split_size(spark, data_root):
+    from cinelytics.plans.approx import sample_ratings
+
+    samples = []
+    for size in ("128m", "200k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            samples.append(sorted(map(str, sample_ratings(spark, f"{data_root}/sf0.01", fraction=0.05).collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] and samples[0]
