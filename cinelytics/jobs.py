@@ -16,7 +16,9 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from cinelytics.sources.delivered import (
     parse_tag_lines,
 )
 from cinelytics.sources.tables import TableSet
-from cinelytics.sources.text_files import read_delivered_folder
+from cinelytics.sources.text_files import DELIVERED_FEEDS, read_delivered_folder
 from cinelytics.streaming import jobs as streams
 
 log = logging.getLogger("cinelytics.jobs")
@@ -81,53 +83,75 @@ def run_ranking_comma(spark: SparkSession, tables: str, output: str, parts: int
     return path
 
 
+FEEDS = {"ratings": ("ratings", parse_rating_lines), "tags": ("tags", parse_tag_lines),
+         "movies_semicolon": ("movies", parse_catalog_semicolon), "movies_csv": ("movies_csv", parse_catalog_csv)}
+
+
 def run_ingest(spark: SparkSession, tables: str | None, output: str,
-               delivered: str | None = None) -> dict[str, str]:
-    """Parse every delivered feed into typed tables plus one quarantine table per feed.
+               delivered: str | None = None, feeds: Sequence[str] = DELIVERED_FEEDS) -> dict[str, str]:
+    """Parse delivered feeds into typed tables plus one quarantine table per feed.
 
     Lines come from the stored line table in ``tables``, or with ``delivered``
-    straight from text files in ``<delivered>/<feed>/`` folders.
+    straight from text files in ``<delivered>/<feed>/`` folders, one for each of ``feeds``.
     """
-    raw = read_delivered_folder(spark, delivered) if delivered else TableSet(spark, tables).raw_lines()
+    raw = read_delivered_folder(spark, delivered, feeds) if delivered else TableSet(spark, tables).raw_lines()
     written = {}
-    for name, parse in [("ratings", parse_rating_lines), ("tags", parse_tag_lines),
-                        ("movies_semicolon", parse_catalog_semicolon),
-                        ("movies_csv", parse_catalog_csv)]:
-        parsed = parse(raw)
-        good, bad = _out(output, name), _out(output, f"{name}_quarantine")
-        parsed.good.write.mode("errorifexists").parquet(good)
-        parsed.rejected.write.mode("errorifexists").parquet(bad)
-        written[name] = good
+    for name, (feed, parse) in FEEDS.items():
+        if feed in feeds:
+            parsed = parse(raw)
+            good, bad = _out(output, name), _out(output, f"{name}_quarantine")
+            parsed.good.write.mode("errorifexists").parquet(good)
+            parsed.rejected.write.mode("errorifexists").parquet(bad)
+            written[name] = good
     return written
 
 
-def run_from_files(spark: SparkSession, tables: str, output: str, report: str,
-                   user: str = "7", genre: str = "action", tz: str = "UTC") -> str:
-    """The three reports over delivered files, quarantining unparsable lines first."""
-    raw = TableSet(spark, tables).raw_lines()
-    for name, parse in [("ratings", parse_rating_lines), ("tags", parse_tag_lines),
-                        ("movies", parse_catalog_semicolon)]:
-        parse(raw).rejected.write.mode("errorifexists").parquet(_out(output, "quarantine", name))
-    if report == "ranking":
-        r = files.ranking_from_raw(raw)
-        path = _out(output, "avg")
-        write_report(r.select("rating_count", "title",
-                              ranking_line("title", "rating_count", "avg_rating").alias("line")),
-                     path, reports.ranking_order())
-    elif report == "activity":
-        uid = parse_user_id(user)
-        a = files.activity_from_raw(raw, uid, tz)
-        path = _out(output, f"user{uid}")
-        write_report(a.select("epoch_s", "title", "kind", "value", activity_line(
-            report_date_text("epoch_s", tz), "title", "value").alias("line")),
-            path, reports.activity_order())
-    else:
-        path = _out(output, "genre_trend", safe_folder_name(genre))
-        movies = parse_catalog_semicolon(raw).good
-        reports.warn_if_no_genre(movies, genre)
-        t = files.trend_from_raw(raw, genre, tz)
-        write_report(t.select("year", trend_line("year", "rating_count").alias("line")), path, ["year"])
-    return path
+# The feeds each report over delivered files reads.
+REPORT_FEEDS = {"ranking": ("movies", "ratings"), "activity": ("movies", "ratings", "tags"), "trend": ("movies", "ratings")}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def run_from_files(spark: SparkSession, tables: str | None, output: str, *names: str, user: str = "7",
+                   genre: str = "action", tz: str = "UTC", delivered: str | None = None,
+                   oldest_first: bool = False) -> list[str]:
+    """The named reports over delivered files, each into its own new folder; returns the folders.
+
+    Lines come from the stored line table in ``tables``, or with ``delivered``
+    from text files in ``<delivered>/<feed>/`` folders. Lines that do not parse go to
+    ``quarantine/<report>/<feed>``. Nothing is written if an argument is invalid,
+    a feed is missing or one of the folders exists.
+    """
+    uid = parse_user_id(user)
+    paths = {"ranking": _out(output, "avg"), "activity": _out(output, f"user{uid}"),
+             "trend": _out(output, "genre_trend", safe_folder_name(genre))}
+    spark.range(1).select(report_date_text("id", tz)).collect()  # fails for an unknown zone
+    for path in [p for n in names for p in (paths[n], _out(output, "quarantine", n))]:
+        if _exists(spark, path):
+            raise FileExistsError(path)
+    needed = [feed for feed in DELIVERED_FEEDS if any(feed in REPORT_FEEDS[n] for n in names)]
+    raw = read_delivered_folder(spark, delivered, needed) if delivered else TableSet(spark, tables).raw_lines()
+    for name in names:
+        for feed, parse in FEEDS.values():
+            if feed in REPORT_FEEDS[name]:
+                parse(raw).rejected.write.mode("errorifexists").parquet(_out(output, "quarantine", name, feed))
+        if name == "ranking":
+            rows, order = files.ranking_from_raw(raw), reports.ranking_order()
+            line = ranking_line("title", "rating_count", "avg_rating")
+        elif name == "activity":
+            rows, order = files.activity_from_raw(raw, uid, tz), reports.activity_order(ascending=oldest_first)
+            line = activity_line(report_date_text("epoch_s", tz), "title", "value")
+        else:
+            reports.warn_if_no_genre(parse_catalog_semicolon(raw).good, genre)
+            rows, order, line = files.trend_from_raw(raw, genre, tz), ["year"], trend_line("year", "rating_count")
+        write_report(rows.withColumn("line", line), paths[name], order)
+    return [paths[n] for n in names]
 
 
 def run_validate(spark: SparkSession, tables: str, output: str) -> None:
@@ -222,7 +246,7 @@ def run_stream(spark: SparkSession, kind: str, landing: str, sink: str, checkpoi
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="cinelytics", description=__doc__.splitlines()[0])
     p.add_argument("job", choices=["ranking", "activity", "trend", "ranking-comma", "ingest",
-                                   "ranking-from-files", "activity-from-files", "trend-from-files",
+                                   "ranking-from-files", "activity-from-files", "trend-from-files", "reports-from-files",
                                    "validate", "publish-by-year", "dedupe", "latest-upsert",
                                    "catalog-upsert", "train-model",
                                    *[f"stream-{k}" for k in STREAMS]])
@@ -231,7 +255,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tags-landing", help="activity stream: folder where tag files land")
     p.add_argument("--checkpoint", help="streams: checkpoint folder")
     p.add_argument("--once", action="store_true", help="streams: process what has arrived, then stop")
-    p.add_argument("--delivered", help="ingest: folder with one subfolder of text files per feed")
+    p.add_argument("--delivered", help="ingest and *-from-files: folder with one subfolder of text files per feed")
+    p.add_argument("--feeds", default=",".join(DELIVERED_FEEDS), help="ingest: feeds in the delivered folder")
+    p.add_argument("--oldest-first", action="store_true", help="activity from files: oldest event first")
     p.add_argument("--output", default="output", help="output folder or target table")
     p.add_argument("--user", default="7")
     p.add_argument("--genre", default="action")
@@ -246,7 +272,12 @@ def main(argv: list[str] | None = None) -> int:
         q.awaitTermination()
         return 0
     if job == "ingest" and a.delivered:
-        run_ingest(spark, None, a.output, a.delivered)
+        run_ingest(spark, None, a.output, a.delivered, a.feeds.split(","))
+        return 0
+    if job.endswith("-from-files") and (a.tables or a.delivered):
+        names = REPORT_FEEDS if job == "reports-from-files" else [job.split("-")[0]]
+        run_from_files(spark, a.tables, a.output, *names, user=a.user, genre=a.genre, tz=a.tz,
+                       delivered=a.delivered, oldest_first=a.oldest_first)
         return 0
     if a.tables is None:
         p.error("--tables is required")
@@ -260,8 +291,6 @@ def main(argv: list[str] | None = None) -> int:
         run_ranking_comma(spark, a.tables, a.output, a.parts)
     elif job == "ingest":
         run_ingest(spark, a.tables, a.output)
-    elif job.endswith("-from-files"):
-        run_from_files(spark, a.tables, a.output, job.split("-")[0], a.user, a.genre, a.tz)
     elif job == "validate":
         run_validate(spark, a.tables, a.output)
     elif job == "publish-by-year":

@@ -13,8 +13,10 @@ needs are additionally checked with ``raise_error``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,42 +115,31 @@ def first_line(spark: SparkSession, path: str) -> DataFrame:
 def read_delivered_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Delivered text files as a line table: feed, file_name, line_no (1-based), line.
 
-    Each file is read whole and split at line feeds, which gives every line
-    its number; a carriage return before the line feed stays part of the line
-    and a final line feed does not start an empty line. One file is one
-    task's work, which suits deliveries, whose files are bounded in size
-    (up to a few tens of thousands of lines).
+    Lines end at line feeds; a carriage return before one stays part of the line
+    and a final line feed does not start an empty line. A large file is read by
+    several tasks: lines are numbered within each part of a file that Spark reads
+    at once, and each part's numbers then go on from the parts before it.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("text"))
-    body = F.when(F.col("text").endswith("\n"),
-                  F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select(F.lit(feed).alias("feed"), "file_name",
-                        (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file_name", "part").agg(F.min("id").alias("first"), F.count("*").alias("n")).select(
+        "file_name", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(parts, ["file_name", "part"]).select(
+        F.lit(feed).alias("feed"), "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 DELIVERED_FEEDS = ("movies", "movies_csv", "ratings", "tags")
 
 
-def read_delivered_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All delivered files under ``root/<feed>/`` as a line table.
+def read_delivered_folder(spark: SparkSession, root: str, feeds: Sequence[str] = DELIVERED_FEEDS) -> DataFrame:
+    """The delivered files of the given feeds, under ``root/<feed>/``, as a line table.
 
     Columns match the stored line table (line_id, feed, file_name, line_no,
     line); line_id is null because files carry no delivery-wide line number.
-    Feeds without a folder are skipped.
+    Fails if a feed has no folder.
     """
-    parts = []
-    for feed in DELIVERED_FEEDS:
-        try:
-            lines = read_delivered_lines(spark, f"{root.rstrip('/')}/{feed}", feed)
-        except AnalysisException:
-            continue
-        parts.append(lines.select(F.lit(None).cast("bigint").alias("line_id"), "feed", "file_name",
-                                  "line_no", "line"))
-    if not parts:
-        raise FileNotFoundError(f"no delivered feed folders under {root}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [read_delivered_lines(spark, f"{root.rstrip('/')}/{feed}", feed).select(
+        F.lit(None).cast("bigint").alias("line_id"), "feed", "file_name", "line_no", "line") for feed in feeds]
+    return reduce(DataFrame.unionByName, parts)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import csv
+import os
 import re
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from cinelytics.plans import files, merges
 from cinelytics.sources.delivered import (
@@ -195,8 +197,6 @@ def _unjoined(spark, tables):
 
 
 def test_ingest_from_delivered_text_folders(spark, scratch):
-    import os
-
     from cinelytics.jobs import run_ingest
 
     # Made-up delivery: a rating file with a header, a byte-order mark, a
@@ -209,7 +209,9 @@ def test_ingest_from_delivered_text_folders(spark, scratch):
     with open(os.path.join(root, "tags", "t1.csv"), "w", encoding="utf-8", newline="") as f:
         f.write('7,1,"dark, gritty",1511719809\n7,1,dark, gritty,1511719809\n')
     out = os.path.join(scratch, "parsed")
-    run_ingest(spark, None, out, delivered=root)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_ingest(spark, None, out, delivered=root)
+    run_ingest(spark, None, out, delivered=root, feeds=["ratings", "tags"])
     good = sorted((r.user_id, r.movie_id, r.rating, r.epoch_s) for r in
                   spark.read.parquet(os.path.join(out, "ratings")).collect())
     assert good == [(7, "1", 4.5, 1511719809), (9, "3", 3.0, 1511719811)]
@@ -245,3 +247,45 @@ def test_empty_first_middle_last_and_extra_fields(spark):
         ("5", "Title", ""), "field_count", ("5", "", "Drama"), "empty_movie_id", ("5", ' T, "x" ', "Drama"), "field_count"]
     ratings = _outcome(delivered.parse_rating_lines(_lines(spark, "ratings", ['7,"",4.0,1511719809', '"7","1","4.0","1511719809"'])))
     assert ratings[0] == "empty_movie_id" and ratings[1][:2] == (7, "1")
+
+
+def test_large_files_are_numbered_across_splits(spark, scratch):
+    from cinelytics.sources.text_files import read_delivered_lines
+
+    lines = [f"line {i} " + "x" * (i % 50) + ("\r" if i % 7 == 0 else "") for i in range(5000)]
+    with open(f"{scratch}/one.csv", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        df = read_delivered_lines(spark, scratch, "ratings")
+        assert df.select("line_no", "line").orderBy("line_no").collect() == list(enumerate(lines, 1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_three_reports_from_text_files(spark, scratch):
+    from cinelytics.jobs import run_from_files
+
+    # A made-up delivery of three files.
+    delivery = {
+        "movies": "movie;title;genres\n1;Dawn (1990);Action|Drama\n2;Dusk, The (1991);Comedy\n",
+        "ratings": "7,1,4.0,946684800\n8,1,5,946684799\n7,2,3.5,946684801\n7,2,oops,946684801\n",
+        "tags": '7,2,"slow, sad",946684700\n',
+    }
+    for feed, text in delivery.items():
+        os.makedirs(f"{scratch}/in/{feed}")
+        with open(f"{scratch}/in/{feed}/{feed}.csv", "w") as f:
+            f.write(text)
+    out = f"{scratch}/out"
+    with pytest.raises(ValueError):
+        run_from_files(spark, None, out, "ranking", "trend", genre="../x", delivered=f"{scratch}/in")
+    assert not os.path.exists(out)
+    paths = run_from_files(spark, None, out, "ranking", "activity", "trend", delivered=f"{scratch}/in", oldest_first=True)
+    assert [[r["value"] for r in spark.read.text(p).collect()] for p in paths] == [
+        ["(Dawn (1990),(2,4.5))", "(Dusk, The (1991),(1,3.5))"],
+        ["(Fri Dec 31 23:58:20 UTC 1999,(Dusk, The (1991),slow, sad))", "(Sat Jan 01 00:00:00 UTC 2000,(Dawn (1990),4.0))",
+         "(Sat Jan 01 00:00:01 UTC 2000,(Dusk, The (1991),3.5))"],
+        ["(1999,1)", "(2000,1)"]]
+    assert spark.read.parquet(f"{out}/quarantine/ranking/ratings").select("line_no", "reason").collect() == [(4, "bad_rating")]
+    with pytest.raises(FileExistsError):
+        run_from_files(spark, None, out, "trend", genre="action", delivered=f"{scratch}/in")

@@ -106,7 +106,7 @@ def test_ingest_validate_and_file_jobs(spark, data_root, scratch):
     clean = spark.read.parquet(os.path.join(checked, "ratings_clean")).count()
     quarantined = spark.read.parquet(os.path.join(checked, "ratings_quarantine")).count()
     assert clean + quarantined == t.ratings().count()
-    path = run_from_files(spark, tables, os.path.join(scratch, "files"), "ranking")
+    [path] = run_from_files(spark, tables, os.path.join(scratch, "files"), "ranking")
     lines = spark.read.text(path).count()
     from cinelytics.plans.files import ranking_from_files
 
