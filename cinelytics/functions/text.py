@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import types as T
@@ -64,6 +65,14 @@ def _normalize_tag_text(s: str | None) -> str | None:
     return t or None
 
 
+def normalize_tag_series(tags: pd.Series) -> pd.Series:
+    """The normalization of :func:`normalize_tag` for pandas code inside tasks; works once per distinct text."""
+    codes, texts = pd.factorize(tags)
+    # Nulls have code -1, the last item.
+    done = np.array([*map(_normalize_tag_text, texts), None], dtype=object)
+    return pd.Series(done[codes], index=tags.index, dtype=object)
+
+
 @pandas_udf(T.StringType())
 def normalize_tag(tags: pd.Series) -> pd.Series:
     """Unicode NFC, white space trimmed and collapsed to one blank, lower case.
@@ -71,12 +80,7 @@ def normalize_tag(tags: pd.Series) -> pd.Series:
     Null or empty results are null. Spark has no Unicode normalization
     function, so this one step runs as an Arrow-batched pandas UDF.
     """
-    return tags.map(_normalize_tag_text, na_action="ignore")
-
-
-def normalize_tag_series(tags: pd.Series) -> pd.Series:
-    """The same normalization for pandas code running inside tasks."""
-    return tags.map(_normalize_tag_text, na_action="ignore")
+    return normalize_tag_series(tags)
 
 
 def is_blank_tag(tag: Column | str) -> Column:

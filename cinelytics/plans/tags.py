@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelytics.functions.ratings import rating_value
 from cinelytics.functions.text import normalize_tag
 from cinelytics.operators.relational import rating_totals, top_n_per_group, used_ratings
 from cinelytics.plans.reports import USED_RATINGS_SQL
@@ -50,6 +51,46 @@ def tag_movie_ratings(spark: SparkSession, tables: str) -> DataFrame:
         (F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating"))
 
 
+def ratings_behind_tags(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(tag, uses, rating): tag rows with the tagger's latest usable rating of the movie until then.
+
+    Rows that share user, movie, second and tag text come as one row with
+    their number. Ratings are first looked up within the day of the tag and
+    then, from one closing rating a day, in the days before, so no task needs
+    to hold all events of a pair.
+    """
+    pair = ["user_id", "movie_id"]
+    day = F.floor(F.col("epoch_s") / 86400).alias("day")
+    used = tags.where(F.col("tag").isNotNull() & F.col("epoch_s").isNotNull())
+    used = used.groupBy(*pair, "epoch_s", "tag").agg(F.count("*").alias("uses"))
+    stars = ratings.select(*pair, "epoch_s", "received_at", rating_value("rating").alias("rating")).where(
+        F.col("rating").isNotNull() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+        & F.col("epoch_s").isNotNull())
+    stars = stars.join(used.select(*pair), pair, "left_semi")
+    stars = stars.groupBy(*pair, "epoch_s").agg(F.max(F.struct("received_at", "rating"))["rating"].alias("rating"))
+    events = used.unionByName(stars, allowMissingColumns=True).select("*", day)
+    closing = events.groupBy(*pair, "day").agg(
+        F.max(F.when(F.col("rating").isNotNull(), F.struct("epoch_s", "rating")))["rating"].alias("closing"))
+    days_before = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    closing = closing.select(*pair, "day", F.last("closing", ignorenulls=True).over(days_before).alias("earlier"))
+    so_far = Window.partitionBy(*pair, "day").orderBy("epoch_s").rangeBetween(Window.unboundedPreceding, 0)
+    same_day = events.withColumn("same_day", F.last("rating", ignorenulls=True).over(so_far))
+    return same_day.where(F.col("tag").isNotNull()).join(closing, [*pair, "day"], "left").select(
+        "tag", "uses", F.coalesce("same_day", "earlier").alias("rating"))
+
+
+def tag_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """Per normalized tag: its uses, those by users who had rated the movie, and the mean of these ratings."""
+    t = TableSet(spark, tables)
+    rated = F.when(F.col("rating").isNotNull(), F.col("uses"))
+    per_text = ratings_behind_tags(t.tags(), t.ratings()).groupBy("tag").agg(
+        F.sum("uses").alias("uses"), F.coalesce(F.sum(rated), F.lit(0)).alias("rated_uses"),
+        F.sum(F.col("rating") * F.col("uses")).alias("total"))
+    return normalized_tags(per_text, "uses", "rated_uses", "total").groupBy("tag").agg(
+        F.sum("uses").alias("uses"), F.sum("rated_uses").alias("rated_uses"),
+        F.when(F.sum("rated_uses") > 0, F.sum("total") / F.sum("rated_uses")).alias("avg_rating"))
+
+
 _NORM = "NULLIF(lower(array_to_string(regexp_split_to_array(trim(nfc_normalize(tag), ' \t\n\r\v\f'), '\\s+'), ' ')), '')"
 
 TAG_FREQUENCY_SQL = f"""
@@ -73,3 +114,11 @@ pm AS (SELECT movie_id, count(*) AS k, sum(v) AS s FROM used GROUP BY movie_id)
 SELECT c.t AS tag, count(*) AS movies, coalesce(sum(pm.k), 0) AS ratings, sum(pm.s) / sum(pm.k) AS avg_rating
 FROM c LEFT JOIN pm ON c.movie_id = pm.movie_id GROUP BY c.t ORDER BY c.t
 """
+
+TAG_SENTIMENT_SQL = "WITH " + USED_RATINGS_SQL + f""",
+n AS (SELECT row_number() OVER () AS id, user_id, movie_id, epoch_s, {_NORM} AS t FROM tags),
+b AS (SELECT n.id, n.t, arg_max(u.v, (u.epoch_s, u.received_at, u.v)) AS v
+      FROM n LEFT JOIN used u ON u.user_id = n.user_id AND u.movie_id = n.movie_id AND u.epoch_s <= n.epoch_s
+      WHERE n.t IS NOT NULL AND n.epoch_s IS NOT NULL GROUP BY n.id, n.t)
+SELECT t AS tag, count(*) AS uses, count(v) AS rated_uses, avg(v) AS avg_rating FROM b GROUP BY t ORDER BY t
+"""
