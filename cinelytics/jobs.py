@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.text import activity_line, ranking_line, trend_line
 from cinelytics.functions.time import report_date_text
+from cinelytics.operators.ordering import with_positions
 from cinelytics.operators.relational import parse_user_id
-from cinelytics.plans import files, merges, models, quality, reports
+from cinelytics.plans import delivery, files, merges, models, quality, reports
 from cinelytics.sinks.tables import SnapshotTable, publish_by_year
 from cinelytics.sinks.text_report import safe_folder_name, write_report
 from cinelytics.sources.delivered import (
@@ -194,6 +195,17 @@ def run_catalog_upsert(spark: SparkSession, tables: str, target: str) -> int:
     return SnapshotTable(spark, target).merge(incoming, combine)
 
 
+def run_load(spark: SparkSession, tables: str | None, store: str, delivered: str | None = None) -> None:
+    """Load delivered lines into the tables under ``store`` and log what became of each file's lines."""
+    if delivered:
+        lines = read_delivered_folder(spark, delivered).drop("line_id")
+        raw = with_positions(lines, ["feed", "file_name", "line_no"], "line_id")
+    else:
+        raw = TableSet(spark, tables).raw_lines()
+    for row in delivery.load_delivery(spark, raw, store).orderBy("feed", "file_name").toLocalIterator():
+        log.warning("%s %s: %d lines, %d loaded, %d known, %d rejected", *row)
+
+
 def run_train_model(spark: SparkSession, tables: str, model_dir: str) -> dict[str, float]:
     t = TableSet(spark, tables)
     out, model, train = models.rating_prediction(t.ratings(), t.movies())
@@ -248,7 +260,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("job", choices=["ranking", "activity", "trend", "ranking-comma", "ingest",
                                    "ranking-from-files", "activity-from-files", "trend-from-files", "reports-from-files",
                                    "validate", "publish-by-year", "dedupe", "latest-upsert",
-                                   "catalog-upsert", "train-model",
+                                   "catalog-upsert", "train-model", "load", "erase-user",
                                    *[f"stream-{k}" for k in STREAMS]])
     p.add_argument("--tables", help="folder with <table>.parquet files")
     p.add_argument("--landing", help="streams: folder where rating files land")
@@ -279,6 +291,9 @@ def main(argv: list[str] | None = None) -> int:
         run_from_files(spark, a.tables, a.output, *names, user=a.user, genre=a.genre, tz=a.tz,
                        delivered=a.delivered, oldest_first=a.oldest_first)
         return 0
+    if job == "load" and (a.tables or a.delivered):
+        run_load(spark, a.tables, a.output, a.delivered)
+        return 0
     if a.tables is None:
         p.error("--tables is required")
     if job == "ranking":
@@ -303,6 +318,8 @@ def main(argv: list[str] | None = None) -> int:
         run_catalog_upsert(spark, a.tables, a.output)
     elif job == "train-model":
         run_train_model(spark, a.tables, a.output)
+    elif job == "erase-user":
+        delivery.write_without_user(spark, a.tables, a.output, a.user)
     return 0
 
 

@@ -15,6 +15,7 @@ from cinelytics.operators.sketches import approx_distinct, heavy_tags, value_qua
 from cinelytics.plans import approx, quality, tags as tag_plans, usage
 from cinelytics.plans.merges import merge_current_ratings
 from cinelytics.sources.tables import RATINGS_SCHEMA, TableSet
+from tests.conftest import duck
 
 
 def py_sessions(events, gap=1800):
@@ -320,3 +321,16 @@ def test_rating_sample_does_not_depend_on_the_split_size(spark, data_root):
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert samples[0] == samples[1] and samples[0]
+
+
+def test_daily_distinct_users_are_close(spark, sf001):
+    exact = dict(duck(sf001).execute("""
+        SELECT DATE '1970-01-01' + CAST(floor(epoch_s / 86400) AS INTEGER), count(DISTINCT user_id)
+        FROM (SELECT user_id, epoch_s FROM ratings UNION ALL SELECT user_id, epoch_s FROM tags)
+        WHERE epoch_s IS NOT NULL GROUP BY 1""").fetchall())
+    exact = {getattr(day, "date", lambda: day)(): n for day, n in exact.items()}
+    got = {r.day: r.users for r in approx.approx_daily_distinct_users(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    off = [abs(got[d] - n) / n for d, n in exact.items()]
+    assert max(off) <= 0.15 and sum(x > 0.05 for x in off) <= 0.05 * len(off)
+    assert all(got[d] == n for d, n in exact.items() if n <= 100)
