@@ -50,20 +50,24 @@ def test_taste_clusters_cover_each_rating_user_once(spark, data_root):
     assert shares.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
 
 
-def test_model_ids_fall_back_to_numbering(spark):
-    # Made-up pairs whose movie ids carry a leading zero and a huge user id:
-    # neither can be used as a model id directly.
+def test_model_ids_do_not_depend_on_the_ids(spark):
+    # Made-up pairs: a movie id with a leading zero, and user ids beyond 32 bits.
     pairs = spark.createDataFrame([(1, "01", 4.0), (2**40, "7", 3.0), (5, "7", 2.5)],
                                   "user_id bigint, movie_id string, rating double")
     users, items = models.model_ids(pairs)
-    assert users is not None and items is not None
-    ided = models.with_model_ids(pairs, users, items)
-    assert sorted((r.u, r.i) for r in ided.collect()) == [(0, 0), (1, 1), (2, 1)]
-    back = models.from_model_ids(ided.select("u", "i"), users, items)
-    assert sorted((r.user_id, r.movie_id) for r in back.collect()) == sorted(
-        (r.user_id, r.movie_id) for r in pairs.collect())
-    small = spark.createDataFrame([(1, "3", 4.0)], "user_id bigint, movie_id string, rating double")
-    assert models.model_ids(small) == (None, None)
+    assert sorted((r.u, r.i) for r in models.with_model_ids(pairs, users, items).collect()) == [(0, 0), (1, 1), (2, 1)]
+    unseen = spark.createDataFrame([(2**41, "7"), (1, "7")], "user_id bigint, movie_id string")
+    assert [(r.u, r.i) for r in models.with_model_ids(unseen, users, items).collect()] == [(0, 1)]
+
+
+def test_training_keeps_ratings_without_a_time(spark):
+    ratings = spark.createDataFrame(
+        [(1, "m", "4.0", None), (1, "m", "2.0", 10), (2, "m", "3.5", None), (3, "m", "9", 5), (None, "m", "3", 5)],
+        "user_id bigint, movie_id string, rating string, epoch_s bigint").withColumn(
+        "received_at", F.lit("2020-01-01").cast("timestamp"))
+    movies = spark.createDataFrame([("m", "M", "Drama")], "movie_id string, title string, genres string")
+    assert sorted(tuple(r) for r in models.latest_known_ratings(ratings, movies).collect()) == [
+        (1, "m", 2.0), (2, "m", 3.5)]
 
 
 def test_train_model_job_saves_the_model(spark, data_root, scratch):
