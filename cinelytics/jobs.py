@@ -176,8 +176,10 @@ def run_dedupe(spark: SparkSession, tables: str, output: str) -> None:
 
 
 def run_latest_upsert(spark: SparkSession, tables: str, target: str) -> int:
-    ratings = TableSet(spark, tables).ratings()
-    return SnapshotTable(spark, target).merge(ratings, merges.merge_current_ratings)
+    """Add a delivery to the events in ``target``/events and write the current ratings they give to ``target``."""
+    events = SnapshotTable(spark, _out(target, "events"))
+    events.merge(TableSet(spark, tables).ratings(), merges.merge_rating_events)
+    return SnapshotTable(spark, target).merge(events.latest(), lambda _, known: quality.latest_per_movie(known))
 
 
 def run_catalog_upsert(spark: SparkSession, tables: str, target: str) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.functions.ratings import rating_value
+from cinelytics.plans.quality import timed_ratings
 from cinelytics.sources.delivered import parse_catalog_csv
 from cinelytics.sources.tables import TableSet
 
@@ -44,28 +44,14 @@ def catalog_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return merge_catalogue(t.movies(), incoming)
 
 
-def merge_current_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine a current-rating table with a batch of raw ratings (keyed by user and movie).
+def merge_rating_events(known: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Rating events after adding a batch of raw ratings: a row per user, movie, time and value.
 
-    The current row is a maximum over (epoch_s, received_at, rating), and the
-    pair's distinct (epoch_s, rating) events are kept as a set, so merging is
-    associative and idempotent: any split of the input into batches, merged
-    in any order and replayed any number of times, gives the same table.
-    ``times_rated`` is the size of that set.
+    Only the latest arrival of an event is kept, so any split of the input
+    into batches, merged in any order and any number of times, gives the same
+    table. ``latest_per_movie`` turns it into current ratings.
     """
-    rows = batch.select("user_id", "movie_id", "epoch_s", "received_at",
-                        rating_value("rating").alias("rating")).where(
-        F.col("rating").isNotNull() & F.col("movie_id").isNotNull() & F.col("epoch_s").isNotNull())
-    fresh = rows.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("epoch_s", "received_at", "rating")).alias("_c"),
-        F.collect_set(F.struct("epoch_s", "rating")).alias("events"))
-    if current is not None:
-        old = current.select("user_id", "movie_id",
-                             F.struct("epoch_s", "received_at", "rating").alias("_c"), "events")
-        fresh = old.unionByName(fresh).groupBy("user_id", "movie_id").agg(
-            F.max("_c").alias("_c"),
-            F.array_distinct(F.flatten(F.collect_list("events"))).alias("events"))
-    return fresh.select("user_id", "movie_id", F.col("_c.rating").alias("rating"),
-                        F.col("_c.epoch_s").alias("epoch_s"), F.col("_c.received_at").alias("received_at"),
-                        F.size("events").cast("bigint").alias("times_rated"),
-                        F.array_sort("events").alias("events"))
+    events = timed_ratings(batch)
+    if known is not None:
+        events = known.unionByName(events)
+    return events.groupBy("user_id", "movie_id", "epoch_s", "rating").agg(F.max("received_at").alias("received_at"))

@@ -81,26 +81,29 @@ def dedupe_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return dedupe_deliveries(TableSet(spark, tables).ratings())
 
 
-def current_ratings(ratings: DataFrame, with_times_rated: bool = True) -> DataFrame:
-    """The current usable rating per (user_id, movie_id).
+def timed_ratings(ratings: DataFrame) -> DataFrame:
+    """Valid ratings of a movie at a known time, with the star value as a number."""
+    return ratings.select("user_id", "movie_id", "epoch_s", "received_at", rating_value("rating").alias("rating")).where(
+        "rating is not null and movie_id is not null and epoch_s is not null")
+
+
+def latest_per_movie(timed: DataFrame) -> DataFrame:
+    """The current rating per (user_id, movie_id), and how many distinct times it was rated.
 
     Current means the largest epoch_s, then the later arrival, then the larger
     value: a ``max`` over a struct, which Spark aggregates partially on every
-    task, so a user who re-rates one movie a million times costs one row per
-    task before the shuffle.
+    task, so a user who re-rates one movie a million times costs few rows in
+    the shuffle.
     """
-    rows = ratings.select("user_id", "movie_id", "epoch_s", "received_at",
-                          rating_value("rating").alias("rating")).where(
-        F.col("rating").isNotNull() & F.col("movie_id").isNotNull() & F.col("epoch_s").isNotNull())
-    aggs = [F.max(F.struct("epoch_s", "received_at", "rating")).alias("_cur")]
-    if with_times_rated:
-        aggs.append(F.countDistinct("epoch_s", "rating").alias("times_rated"))
-    cur = rows.groupBy("user_id", "movie_id").agg(*aggs)
-    cols = ["user_id", "movie_id", F.col("_cur.rating").alias("rating"),
-            F.col("_cur.epoch_s").alias("epoch_s"), F.col("_cur.received_at").alias("received_at")]
-    if with_times_rated:
-        cols.append("times_rated")
-    return cur.select(*cols)
+    cur = timed.groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("epoch_s", "received_at", "rating")).alias("_cur"),
+        F.countDistinct("epoch_s", "rating").alias("times_rated"))
+    return cur.select("user_id", "movie_id", "_cur.rating", "_cur.epoch_s", "_cur.received_at", "times_rated")
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """:func:`latest_per_movie` of raw ratings."""
+    return latest_per_movie(timed_ratings(ratings))
 
 
 def latest_rating_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from cinelytics.operators.ordering import with_positions, with_running_sums
 from cinelytics.operators.sessions import sessionize
 from cinelytics.operators.sketches import approx_distinct, heavy_tags, value_quantiles
 from cinelytics.plans import approx, quality, tags as tag_plans, usage
-from cinelytics.plans.merges import merge_current_ratings
+from cinelytics.plans.merges import merge_rating_events
 from cinelytics.sources.tables import RATINGS_SCHEMA, TableSet
 from tests.conftest import duck
 
@@ -247,11 +247,11 @@ def test_current_rating_merge_any_batches(spark, data_root):
              ratings.where(s >= cuts[1])]
     state = None
     for p in parts + parts[1:2]:  # the middle batch replayed
-        state = merge_current_ratings(state, p)
+        state = merge_rating_events(state, p)
     def key(r):
         return r.user_id, r.movie_id
 
-    assert sorted(whole.collect(), key=key) == sorted(state.drop("events").collect(), key=key)
+    assert sorted(whole.collect(), key=key) == sorted(quality.latest_per_movie(state).collect(), key=key)
 
 
 def test_validate_tags_against_pandas(spark, data_root):

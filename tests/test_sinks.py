@@ -41,13 +41,13 @@ def test_snapshot_merges_are_idempotent(spark, data_root, scratch):
     assert (v1, v2) == (1, 2) and table.versions() == [1, 2]
     first = spark.read.parquet(table.snapshot_path(1))
     second = table.latest()
-    assert first.drop("events").exceptAll(second.drop("events")).count() == 0
-    assert second.drop("events").exceptAll(first.drop("events")).count() == 0
+    assert first.exceptAll(second).count() == 0
+    assert second.exceptAll(first).count() == 0
     want = quality.current_ratings(TableSet(spark, tables).ratings())
-    got = second.drop("events")
+    got = second
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # A merge tagged with an existing version is skipped.
-    assert table.merge(TableSet(spark, tables).ratings(), merges.merge_current_ratings, version=2) == 2
+    assert table.merge(TableSet(spark, tables).ratings(), merges.merge_rating_events, version=2) == 2
     assert table.versions() == [1, 2]
 
 
