@@ -13,7 +13,8 @@ Kinds of spans, with offsets in characters and the end exclusive:
 - ``phone``: a plus sign and 10 to 15 digits;
 - ``login``: the user name, with any password, in an address such as ``ftp://name:word@host``;
 - ``account``: the number after a word such as IBAN, account or passport, if it
-  has at least six digits; an IBAN must pass its check.
+  has at least six digits. It goes on over a blank only to a group that holds a
+  digit. An IBAN must pass its check and is as long as its country's are.
 
 Items of one kind do not overlap. A candidate that fails its check is dropped as
 a whole and not tried again in part. Null and empty texts have no spans.
@@ -42,9 +43,18 @@ ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/@:?#]+(?::[^\s/@?#]*)?)@[A-Za-z0-9]")
-ACCOUNT = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|id))?[ ]?[:=#]?[ ]?([A-Z]{0,3}[0-9](?:[ -]?[A-Z0-9])+)(?![A-Za-z0-9])", re.I | re.A)
+ACCOUNT = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|id))?[ ]?[:=#]?[ ]?"
+                     r"([A-Z]{0,3}[0-9](?:-?[A-Z0-9]|[ ](?=[A-Z]*[0-9])[A-Z0-9])+)(?![A-Za-z0-9])", re.I | re.A)
 # Words that introduce an account or identity number.
 ACCOUNT_CUES = ("iban", "account", "acct", "passport", "social security", "ssn")
+# Characters of an IBAN by country, from the registry of ISO 13616.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+IBANS = {country: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}(?![A-Z0-9])", re.I | re.A)
+         for country, length in IBAN_LENGTHS.items()}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -94,9 +104,17 @@ def accounts(text: str, cues: list[tuple[int, str]]) -> list[Span]:
         if before < free or (before and text[before - 1].isalnum()):
             continue
         match = ACCOUNT.match(text, end)
-        if match and sum(c.isdigit() for c in match[1]) >= 6 and (cue != "iban" or passes_iban(match[1])):
-            free = match.end(1)
-            found.append(match.span(1))
+        if not match:
+            continue
+        start, stop = match.span(1)
+        pattern = IBANS.get(text[start : start + 2].upper())
+        iban = pattern and pattern.match(text, start)
+        checked = bool(iban) and passes_iban(iban[0])
+        if checked:
+            stop = iban.end()
+        if sum(c.isdigit() for c in text[start:stop]) >= 6 and (checked or cue != "iban" or passes_iban(match[1])):
+            free = stop
+            found.append((start, stop))
     return found
 
 
