@@ -14,11 +14,16 @@ word of every text is labelled.
 The field is trained on a bounded sample of labelled documents. Training
 chains are spliced from passages of different documents, because labels are
 per document and transitions can only be learned where languages change.
+
+The field always finds the likeliest of the languages it has learned, even for a
+text in none of them. Such a text is told by its strange words: those with a run
+of three letters that no training text has.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -37,6 +42,8 @@ WEIGHT_ROWS = 1 << 16
 FEATURES = 23
 REMEMBERED_WORDS = 300_000
 LETTERS = regex.compile(r"\p{L}++")
+# Words without the letters between the digits of codes and keys.
+WHOLE_WORDS = regex.compile(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})")
 
 
 class LanguageField(NamedTuple):
@@ -261,3 +268,81 @@ def label_languages(docs: DataFrame, field: LanguageField, text_column: str = "t
 
     schema = T.StructType([*rows.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(run, schema)
+
+
+class KnownLetters(NamedTuple):
+    """Runs of three letters in training texts, and the share of strange words that each language's own texts reach."""
+
+    runs: frozenset[str]
+    usual: dict[str, float]
+
+
+def letter_runs(word: str) -> set[str]:
+    edged = f"<{word}>"
+    return {edged[i : i + 3] for i in range(len(word))}
+
+
+def learn_letters(texts: list[str], labels: list[str]) -> KnownLetters:
+    """Each text is held out in turn: to its own words, only the runs of the other texts are known.
+
+    Texts with nine tenths of a language's words have at most its usual share of strange ones.
+    """
+    words = [WHOLE_WORDS.findall(t.lower()) for t in texts]
+    runs = [{w: letter_runs(w) for w in set(ws)} for ws in words]
+    holders = Counter(run for of in runs for run in set().union(*of.values()))
+    shares: dict[str, list[tuple[float, int]]] = {}
+    for ws, of, label in zip(words, runs, labels):
+        if ws:
+            strange = {w for w, own in of.items() if any(holders[run] < 2 for run in own)}
+            shares.setdefault(label, []).append((sum(w in strange for w in ws) / len(ws), len(ws)))
+    usual = {}
+    for label, found in shares.items():
+        found.sort()
+        upto = np.cumsum([n for _, n in found])
+        usual[label] = found[int(np.searchsorted(upto, 0.9 * upto[-1]))][0]
+    return KnownLetters(frozenset(holders), usual)
+
+
+class StrangeWords(dict):
+    """Whether a word is strange; remembers the words it has met."""
+
+    def __init__(self, known: KnownLetters):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, word: str) -> bool:
+        self[word] = strange = not self.known.runs.issuperset(letter_runs(word))
+        return strange
+
+    def too_many(self, text: str, language: str) -> bool:
+        """Whether a text has more strange words than chance explains in a text of the language.
+
+        Expected is twice the usual share and one word in twenty, for names and
+        the like. One word never is too many, however often it is repeated.
+        """
+        if len(self) > REMEMBERED_WORDS // 4:
+            self.clear()
+        words = WHOLE_WORDS.findall(text.lower())
+        expected = len(words) * (0.05 + 2 * self.known.usual.get(language, 0.0))
+        strange = [w for w in words if self[w]]
+        return len(strange) > (1 + expected ** 0.5) ** 2 and len(set(strange)) > 1
+
+
+def label_learned(docs: DataFrame, field: LanguageField, known: KnownLetters, text_column: str = "text") -> DataFrame:
+    """Add ``lang_pred``, and keep only rows whose text has a word and is in learned languages, one or several."""
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(field), tuple(known)))
+    rows = docs.drop("lang_pred")
+    at = rows.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labeller = Labeller(LanguageField(*shared.value[0]))
+        strange = StrangeWords(KnownLetters(*shared.value[1]))
+        for batch in batches:
+            for part in slices(batch, at):
+                texts = [t or "" for t in part.column(at).to_pylist()]
+                languages, _ = labeller.label(texts)
+                learned = [k != UNKNOWN and not strange.too_many(t, k) for t, k in zip(texts, languages)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(languages, pa.string())],
+                                                 names=[*part.schema.names, "lang_pred"]).filter(pa.array(learned, pa.bool_()))
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("lang_pred", T.StringType())]))

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from cinelytics.llm import benchmark, bpe, language, near_copies, personal_data
 from cinelytics.llm.tables import stored, table
 
-# Least mean probability of a document's language over its words.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words or of no clear language; missing language labels are filled in."""
-    labelled = language.label_languages(docs, language.learn_languages(docs))
-    kept = labelled.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    """Drop documents without words or in none of the labelled languages; missing language labels are filled in."""
+    texts, labels = language.training_sample(docs, "text", "lang", per_language=250, passage=2000)
+    kept = language.label_learned(docs, language.train(texts, labels), language.learn_letters(texts, labels))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
