@@ -13,8 +13,10 @@ text. So is every branch whose tag, class, id or role names it as page furniture
 advertising, a form or reader comments, and whatever is not text, such as scripts.
 Where a page marks its article, only text within it counts.
 
-Statistics are counted per host and place before they meet the pages, so a host
-with very many pages weighs no more than others.
+Pages of a host that say the same in the same places count once, so copies of a
+page do not make its content look like furniture. Statistics are counted per host
+and place before they meet the pages, so a host with very many pages weighs no
+more than others.
 """
 
 from __future__ import annotations
@@ -131,7 +133,10 @@ def code(texts: list[str]) -> int:
 
 
 def page_styles(pages: DataFrame) -> DataFrame:
-    """(host, place, layout, content, size): each page's places with codes of what stands in them."""
+    """(host, page, place, layout, content, size): each page's places with codes of what stands in them.
+
+    ``page`` is a code of all blocks of the page. Equal pages of a host give their rows once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,20 +144,22 @@ def page_styles(pages: DataFrame) -> DataFrame:
                 rows = []
                 for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                     inner: dict[str, tuple[list[str], list[str]]] = {}
-                    for block in read_blocks(page or ""):
+                    blocks = read_blocks(page or "")
+                    whole = code([part for block in blocks for part in (block.text, *block.places)])
+                    for block in blocks:
                         for place, below in zip(block.places, [*block.places[1:], ""]):
                             layout, texts = inner.setdefault(place, ([], []))
                             layout.append(below)
                             texts.append(block.text)
-                    rows += [(host, place, code(layout), code(texts), sum(map(len, texts)))
+                    rows += [(host, whole, place, code(layout), code(texts), sum(map(len, texts)))
                              for place, (layout, texts) in inner.items()]
-                columns = list(zip(*rows)) or [[]] * 5
+                columns = list(zip(*rows)) or [[]] * 6
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-                    names=["host", "place", "layout", "content", "size"])
+                    [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 3))],
+                    names=["host", "page", "place", "layout", "content", "size"])
 
     return pages.select("host", "html").mapInArrow(
-        run, "host string, place string, layout long, content long, size long")
+        run, "host string, page long, place string, layout long, content long, size long").distinct()
 
 
 def entropies(styles: DataFrame, column: str) -> DataFrame:
@@ -164,7 +171,7 @@ def entropies(styles: DataFrame, column: str) -> DataFrame:
 
 
 def unimportant_places(pages: DataFrame, threshold: float, least_pages: int) -> DataFrame:
-    """(host, places): branches to remove, judged on hosts with at least ``least_pages`` pages."""
+    """(host, places): branches to remove, judged where at least ``least_pages`` different pages have them."""
     styles = stored(page_styles(pages.where("host is not null")))
     nodes = entropies(styles, "layout").join(entropies(styles, "content").drop("pages", "size"), ["host", "place"])
     whole = styles.where("instr(substring(place, 2), '/') = 0").groupBy("host").agg(F.sum("size").alias("whole"))
