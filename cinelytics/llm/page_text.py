@@ -62,7 +62,11 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class Block(NamedTuple):
-    """A piece of text, and the places of the elements around it from the outside in."""
+    """A piece of text, and the places of the elements around it from the outside in.
+
+    A place is a hash of the outer element's place and the element's own name,
+    so it tells the whole path from the root at any depth.
+    """
 
     text: str
     places: tuple[str, ...]
@@ -79,6 +83,10 @@ def by_name(tag: str, attributes: str, inside_article: bool) -> bool:
     return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", names.lower()))
 
 
+def place_within(outer: str, name: str) -> str:
+    return blake2b(f"{outer}/{name}".encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
 def read_blocks(page: str) -> list[Block]:
     """The texts of a page in order without furniture by name; broken markup is read as browsers do."""
     blocks: list[tuple[str, tuple[str, ...], bool]] = []
@@ -121,7 +129,7 @@ def read_blocks(page: str) -> list[Block]:
         elif tag not in VOID and not attributes.endswith("/"):
             outer = elements[-1] if elements else ("", "", False, False)
             name = " ".join([tag, *(a or b or c for a, b, c in NAMED.findall(attributes))]) if "=" in attributes else tag
-            elements.append((tag, f"{outer[1]}/{name}"[:500], hidden, outer[3] or tag in ARTICLE))
+            elements.append((tag, place_within(outer[1], name), hidden, outer[3] or tag in ARTICLE))
     pieces.append(page[at:])
     finish()
     marked = any(inside for _, _, inside in blocks)
@@ -133,9 +141,9 @@ def code(texts: list[str]) -> int:
 
 
 def page_styles(pages: DataFrame) -> DataFrame:
-    """(host, page, place, layout, content, size): each page's places with codes of what stands in them.
+    """(host, page, place, top, layout, content, size): each page's places with codes of what stands in them.
 
-    ``page`` is a code of all blocks of the page. Equal pages of a host give their rows once.
+    ``page`` is a code of all blocks of the page, and ``top`` marks outermost places. Equal pages of a host give their rows once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,20 +154,21 @@ def page_styles(pages: DataFrame) -> DataFrame:
                     inner: dict[str, tuple[list[str], list[str]]] = {}
                     blocks = read_blocks(page or "")
                     whole = code([part for block in blocks for part in (block.text, *block.places)])
+                    tops = {block.places[0] for block in blocks if block.places}
                     for block in blocks:
                         for place, below in zip(block.places, [*block.places[1:], ""]):
                             layout, texts = inner.setdefault(place, ([], []))
                             layout.append(below)
                             texts.append(block.text)
-                    rows += [(host, whole, place, code(layout), code(texts), sum(map(len, texts)))
+                    rows += [(host, whole, place, place in tops, code(layout), code(texts), sum(map(len, texts)))
                              for place, (layout, texts) in inner.items()]
-                columns = list(zip(*rows)) or [[]] * 6
+                columns = list(zip(*rows)) or [[]] * 7
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 3))],
-                    names=["host", "page", "place", "layout", "content", "size"])
+                    [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.bool_(), *[pa.int64()] * 3))],
+                    names=["host", "page", "place", "top", "layout", "content", "size"])
 
     return pages.select("host", "html").mapInArrow(
-        run, "host string, page long, place string, layout long, content long, size long").distinct()
+        run, "host string, page long, place string, top boolean, layout long, content long, size long").distinct()
 
 
 def entropies(styles: DataFrame, column: str) -> DataFrame:
@@ -174,7 +183,7 @@ def unimportant_places(pages: DataFrame, threshold: float, least_pages: int) ->
     """(host, places): branches to remove, judged where at least ``least_pages`` different pages have them."""
     styles = stored(page_styles(pages.where("host is not null")))
     nodes = entropies(styles, "layout").join(entropies(styles, "content").drop("pages", "size"), ["host", "place"])
-    whole = styles.where("instr(substring(place, 2), '/') = 0").groupBy("host").agg(F.sum("size").alias("whole"))
+    whole = styles.where("top").groupBy("host").agg(F.sum("size").alias("whole"))
     return stored(nodes.where(F.col("pages") >= least_pages).where(F.greatest("layout", "content") < threshold)
                   .join(whole, "host").where("size < 0.5 * whole")
                   .groupBy("host").agg(F.collect_list("place").alias("places")))
