@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import benchmark, bpe, credentials, language, near_copies, page_text, personal_data as pii, repeats, vectors
+from cinelytics.llm import (
+    benchmark, bpe, centroids, credentials, language, manifest, near_copies, page_text, personal_data as pii, repeats,
+    shards, vectors,
+)
 from cinelytics.llm.tables import table
 
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
@@ -90,3 +93,35 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """(vec_id, n_links, component_id, kept): embeddings grouped by a cosine of at least 0.95."""
     return vectors.similar_vectors(table(spark, folder, "embeddings"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, size, text_crc32, law, shard, slot, grown_shard): every document's place in 40 shards of equal bytes."""
+    docs = table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    return shards.cut_shards(docs, 40, columns=["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """(vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256): embeddings in 16 clusters."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, leaf, subroot, root, proof_sha256, folded_root, verified): the table's hash tree, put to the test.
+
+    For a third of the documents, chosen by a checksum of their ids, the capital
+    letters of a copy are lower-cased. The hash of that copy must not lead to the root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    docs = table(spark, folder, "documents").withColumn(
+        "found_leaf", F.when(altered, manifest.leaf_digest(*columns[:-1], lower)))
+    tree = manifest.build_manifest(docs, columns, keep=["doc_id", "found_leaf"])
+    folded = tree.withColumn("folded_root", manifest.fold(F.coalesce("found_leaf", "leaf"), "proof"))
+    return folded.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest("proof").alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
