@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.ratings import rating_value
 from cinelytics.functions.text import normalize_tag
+from cinelytics.operators.graph import bipartite_components
+from cinelytics.operators.ordering import reliable_checkpoint
 from cinelytics.operators.relational import rating_totals, top_n_per_group, used_ratings
+from cinelytics.operators.spelling import spelling_links
 from cinelytics.plans.reports import USED_RATINGS_SQL
 from cinelytics.sources.tables import TableSet
 
@@ -91,6 +94,28 @@ def tag_sentiment(spark: SparkSession, tables: str) -> DataFrame:
         F.when(F.sum("rated_uses") > 0, F.sum("total") / F.sum("rated_uses")).alias("avg_rating"))
 
 
+def spelling_groups(uses: DataFrame) -> DataFrame:
+    """(tag, uses, group_tag, group_uses): every tag with the most used of its group of misspellings.
+
+    ``uses`` has each normalized tag once, with its number of uses.
+    """
+    uses = reliable_checkpoint(uses.select("tag", "uses"))
+    links = reliable_checkpoint(spelling_links(uses.select(F.col("tag").alias("text"))))
+    # A centre is linked to itself too, so that it takes part in its group.
+    ends = links.unionByName(links.select(F.col("b").alias("a"), "b"))
+    groups = bipartite_components(ends, ends, "a", "b").withColumnRenamed("a", "tag")
+    grouped = uses.join(groups, "tag", "left").withColumn("component", F.coalesce("component", "tag"))
+    named = grouped.groupBy("component").agg(
+        F.min(F.struct(-F.col("uses"), "tag"))["tag"].alias("group_tag"), F.sum("uses").alias("group_uses"))
+    return grouped.join(named, "component").select("tag", "uses", "group_tag", "group_uses")
+
+
+def tag_spelling_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Which tags are misspellings of each other, and their usual spelling."""
+    tags = normalized_tags(TableSet(spark, tables).tags())
+    return spelling_groups(tags.groupBy("tag").agg(F.count("*").alias("uses")))
+
+
 _NORM = "NULLIF(lower(array_to_string(regexp_split_to_array(trim(nfc_normalize(tag), ' \t\n\r\v\f'), '\\s+'), ' ')), '')"
 
 TAG_FREQUENCY_SQL = f"""
