@@ -15,7 +15,7 @@ are left out or blanked, chosen so that sharing a form proves a link:
 So the texts filed under a form need no comparison, only one link each to a
 common centre, and the number of links never exceeds the number of entries. A
 text of n letters has about 2 n^2 forms. Those of long texts are only made if
-another text shares its beginning, end or middle, as two edits cannot damage all three.
+another text of about the same length shares the beginning, end or middle, as two edits cannot damage all three.
 """
 
 from __future__ import annotations
@@ -66,13 +66,15 @@ def forms(text: Column) -> Column:
 
 
 def with_possible_partner(texts: DataFrame) -> DataFrame:
-    """Texts without those long ones that share no part with another text."""
+    """Texts without those long ones that share no part with another text of about their length."""
     n = F.length("text")
     parts = F.array(F.concat(F.lit("<"), F.substring("text", 1, PART)), F.concat(F.lit(">"), F.substring("text", -PART, PART)),
                     *(F.substring("text", PART + 1 + shift, PART) for shift in (-1, 0, 1)))
-    # A partner may be two letters shorter.
-    shared = (texts.where(n >= LONG_FROM - 2).select("text", F.explode(F.array_distinct(parts)).alias("part"))
-              .withColumn("others", F.count("*").over(Window.partitionBy("part"))).where("others > 1"))
+    # Lengths up to two apart have one of these in common. A partner may be shorter than the long texts.
+    lengths = F.explode(F.sequence(n, n + 2)).alias("length")
+    shared = (texts.where(n >= LONG_FROM - 2).select("text", F.array_distinct(parts).alias("parts"), lengths)
+              .select("text", "length", F.explode("parts").alias("part"))
+              .withColumn("others", F.count("*").over(Window.partitionBy("part", "length"))).where("others > 1"))
     return texts.where(n < LONG_FROM).unionByName(texts.where(n >= LONG_FROM).join(shared.select("text"), "text", "left_semi"))
 
 
