@@ -39,15 +39,15 @@ from cinelytics.llm.words import mix, slices
 UNKNOWN = "und"
 CHAIN = 64
 WEIGHT_ROWS = 1 << 16
-FEATURES = 23
-REMEMBERED_WORDS = 300_000
+WORDS_AT_ONCE = 20_000
+REMEMBERED_WORDS = 100_000
 LETTERS = regex.compile(r"\p{L}++")
 # Words without the letters between the digits of codes and keys.
 WHOLE_WORDS = regex.compile(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})")
 
 
 class LanguageField(NamedTuple):
-    """Weights of hashed features (row 0 stays 0), of starting in and of changing to a language."""
+    """Weights of hashed features, of starting in and of changing to a language."""
 
     languages: list[str]
     weights: np.ndarray
@@ -55,32 +55,46 @@ class LanguageField(NamedTuple):
     change: np.ndarray
 
 
-def characters(texts: list[str], width: int) -> list[np.ndarray]:
-    """The first ``width`` characters of all texts as columns of numbers; 0 after a text's end."""
-    return list(np.array(texts, f"U{width}").view(np.uint32).reshape(len(texts), width).T.astype(np.uint64))
-
-
-def feature_table(words: list[str]) -> np.ndarray:
-    """Rows of the weight table for each word in lower case; 0 where it has fewer features.
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the weight table for words in lower case, and the number of the word that each belongs to.
 
     Features are the word itself, its first one to three and last one to four
-    letters, and the runs of two and three letters that begin in its first eight places.
+    letters, and all its runs of two and three letters, its edges included.
     """
-    if not words:
-        return np.zeros((0, FEATURES), np.int32)
-    whole = np.fromiter((zlib.crc32(w.encode()) + 1 for w in words), np.uint64, len(words))
-    first = characters([w[:3] for w in words], 3)
-    last = characters([w[:-5:-1] for w in words], 4)
-    edged = characters([f"<{w[:9]}>" for w in words], 9)
-    parts = [(0, [whole]), *((1, first[:n]) for n in (1, 2, 3)), *((2, last[:n]) for n in (1, 2, 3, 4)),
-             *((3, edged[i : i + n]) for n in (2, 3) for i in range(10 - n))]
-    table = np.zeros((len(words), FEATURES), np.int32)
-    for i, (kind, columns) in enumerate(parts):
-        code = np.full(len(words), kind + 1, np.uint64)
+    n = len(words)
+    sizes = np.fromiter(map(len, words), np.int64, n)
+    letters = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    ends = np.cumsum(sizes + 2)
+    every, first, last = np.arange(n), ends - sizes - 1, ends - 2
+    place, of = np.arange(len(letters)), np.repeat(every, sizes + 2)
+    left = np.repeat(ends, sizes + 2) - place
+
+    def coded(kind: int, columns: list[np.ndarray]) -> np.ndarray:
+        code = np.full(len(columns[0]), kind, np.uint64)
         for column in columns:
             code = mix(code * np.uint64(0x110000) + column)
-        table[:, i] = np.where(columns[-1] > 0, code % np.uint64(WEIGHT_ROWS - 1) + np.uint64(1), 0)
-    return table
+        return (code % np.uint64(WEIGHT_ROWS - 1) + np.uint64(1)).astype(np.int32)
+
+    found = [(coded(1, [np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) + 1 for w in words), np.uint64, n)]), every)]
+    for kind, start, step, longest in ((2, first, 1, 3), (3, last, -1, 4)):
+        for length in range(1, longest + 1):
+            has = sizes >= length
+            found.append((coded(kind, [letters[start[has] + step * i] for i in range(length)]), every[has]))
+    for length in (2, 3):
+        at = place[left >= length]
+        found.append((coded(4, [letters[at + i] for i in range(length)]), of[at]))
+    rows, owners = zip(*found)
+    return np.concatenate(rows), np.concatenate(owners)
+
+
+def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
+    """The sum of each word's weights for each language."""
+    found = []
+    for i in range(0, len(words), WORDS_AT_ONCE):
+        rows, of = word_features(words[i : i + WORDS_AT_ONCE])
+        n = min(WORDS_AT_ONCE, len(words) - i)
+        found.append(np.stack([np.bincount(of, weights[rows, j], n) for j in range(weights.shape[1])], 1))
+    return np.concatenate(found)
 
 
 def word_probabilities(evidence: np.ndarray, lengths: np.ndarray, start: np.ndarray,
@@ -142,7 +156,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7)
         return LanguageField([], np.zeros((WEIGHT_ROWS, 0), np.float32), np.zeros(0), np.zeros((0, 0)))
     ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for w, _ in stream], np.int64)
     truth = np.array([k for _, k in stream], np.int64)
-    features = feature_table(list(vocabulary))
+    rows, of = word_features(list(vocabulary))
     n, k = len(languages), len(stream)
     chains = -(-k // CHAIN)
     place = np.arange(k)
@@ -156,7 +170,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7)
     starts = np.bincount(truth[::CHAIN], minlength=n)
     pace = [np.full_like(x, 1e-3) for x in (weights, change, start)]
     for _ in range(rounds):
-        score = weights[features].sum(1)
+        score = np.stack([np.bincount(of, weights[rows, j], len(vocabulary)) for j in range(n)], 1)
         evidence = np.zeros((chains * CHAIN, n))
         evidence[:k] = np.exp(score - score.max(1, keepdims=True))[ids]
         evidence = evidence.reshape(chains, CHAIN, n)
@@ -165,9 +179,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7)
         expected = np.stack([np.bincount(ids, found.reshape(-1, n)[:k, j], len(vocabulary))
                              for j in range(n)], 1)
         missing = seen - expected
-        slope = np.stack([np.bincount(features.ravel(), np.repeat(missing[:, j], FEATURES), WEIGHT_ROWS)
-                          for j in range(n)], 1)
-        slope[0] = 0
+        slope = np.stack([np.bincount(rows, missing[of, j], WEIGHT_ROWS) for j in range(n)], 1)
         for value, step, speed in zip((weights, change, start),
                                       (slope - 0.1 * weights, moves - moved, starts - found[:, 0].sum(0)), pace):
             speed += step * step
@@ -175,9 +187,8 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, seed: int = 7)
     return LanguageField(languages, weights.astype(np.float32), start, change)
 
 
-def training_sample(labelled: DataFrame, text: str, label: str, per_language: int,
-                    passage: int) -> tuple[list[str], list[str]]:
-    """About ``per_language`` distinct texts of each language, of each at most ``passage`` characters.
+def training_sample(labelled: DataFrame, text: str, label: str, per_language: int) -> tuple[list[str], list[str]]:
+    """About ``per_language`` distinct whole texts of each language.
 
     Texts are chosen by a hash of what they say, so the same table gives the same sample.
     """
@@ -189,15 +200,15 @@ def training_sample(labelled: DataFrame, text: str, label: str, per_language: in
         return [], []
     limit = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("label")]
     chosen = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limit * (1 << 20))
-              .select("label", F.substring("text", 1, passage).alias("text")).distinct().toArrow())
+              .select("label", "text").distinct().toArrow())
     pairs = sorted(zip(chosen["text"].to_pylist(), chosen["label"].to_pylist()))
     return [t for t, _ in pairs], [k for _, k in pairs]
 
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
-                    per_language: int = 250, passage: int = 2000) -> LanguageField:
-    """Train a field on a sample of labelled rows; ``per_language`` and ``passage`` bound its size."""
-    return train(*training_sample(labelled, text_column, label_column, per_language, passage))
+                    per_language: int = 150) -> LanguageField:
+    """Train a field on a sample of about ``per_language`` labelled rows of each language."""
+    return train(*training_sample(labelled, text_column, label_column, per_language))
 
 
 class Labeller:
@@ -226,9 +237,9 @@ class Labeller:
             self.clear()
         known = len(self.number)
         words = [self.look_up(t) for t in texts]
-        if len(self.number) > known:
-            score = self.field.weights[feature_table(list(self.number)[known:])].sum(1)
-            new = np.exp(score - score.max(1, keepdims=True))
+        if len(self.number) > known and self.field.languages:
+            score = word_scores(list(self.number)[known:], self.field.weights)
+            new = np.exp(score - score.max(1, keepdims=True)).astype(np.float32)
             self.evidence = np.concatenate([self.evidence, new])
         sizes = np.array([len(w) for w in words])
         if not sizes.sum() or not self.field.languages:
@@ -331,18 +342,19 @@ class StrangeWords(dict):
 def label_learned(docs: DataFrame, field: LanguageField, known: KnownLetters, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, and keep only rows whose text has a word and is in learned languages, one or several."""
     shared = docs.sparkSession.sparkContext.broadcast((tuple(field), tuple(known)))
-    rows = docs.drop("lang_pred")
-    at = rows.columns.index(text_column)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python and only labels come back; all other columns stay where they are.
+    @F.arrow_udf(T.StringType())
+    def learned_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labeller = Labeller(LanguageField(*shared.value[0]))
         strange = StrangeWords(KnownLetters(*shared.value[1]))
         for batch in batches:
-            for part in slices(batch, at):
-                texts = [t or "" for t in part.column(at).to_pylist()]
+            found: list[str | None] = []
+            for part in slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text"):
+                texts = [t or "" for t in part.column("text").to_pylist()]
                 languages, _ = labeller.label(texts)
-                learned = [k != UNKNOWN and not strange.too_many(t, k) for t, k in zip(texts, languages)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(languages, pa.string())],
-                                                 names=[*part.schema.names, "lang_pred"]).filter(pa.array(learned, pa.bool_()))
+                found += [k if k != UNKNOWN and not strange.too_many(t, k) else None for t, k in zip(texts, languages)]
+            yield pa.array(found, pa.string())
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("lang_pred", T.StringType())]))
+    # Declared so, it runs once a row for both the column and the filter.
+    return docs.withColumn("lang_pred", learned_language.asNondeterministic()(text_column)).where("lang_pred is not null")
