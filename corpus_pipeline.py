@@ -18,7 +18,7 @@ from cinelytics.llm.tables import stored, table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words or in none of the labelled languages; missing language labels are filled in."""
-    texts, labels = language.training_sample(docs, "text", "lang", per_language=250, passage=2000)
+    texts, labels = language.training_sample(docs, "text", "lang", per_language=150)
     kept = language.label_learned(docs, language.train(texts, labels), language.learn_letters(texts, labels))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
