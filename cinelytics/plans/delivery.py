@@ -89,9 +89,10 @@ def load_delivery(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
         return spark.createDataFrame([], schema) if rows is None else rows
 
     def append(name: str, rows: DataFrame) -> None:
-        if not rows.isEmpty():
-            tables[name].write(rows, max(tables[name].versions(), default=0) + 1)
+        if not rows.isEmpty() and not tables[name].write(rows, found[name] + 1):
+            raise RuntimeError(f"another load wrote {name} in the meantime; run this one again")
 
+    found = {name: max(table.versions(), default=0) for name, table in tables.items()}
     movies, ratings, tags = held("movies", MOVIES_SCHEMA), held("ratings", RATINGS_SCHEMA), held("tags", TAGS_SCHEMA)
     parsed = {feed: parse(raw) for feed, parse in PARSERS.items()}
     _, new_ratings, new_tags = _new_lines(parsed, movies, ratings, tags)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cinelytics.jobs import run_catalog_upsert, run_latest_upsert, run_publish_by_year
@@ -12,6 +13,7 @@ from cinelytics.plans import merges, quality
 from cinelytics.sinks.tables import SnapshotTable
 from cinelytics.sinks.text_report import safe_folder_name
 from cinelytics.sources.tables import TableSet
+from cinelytics.streaming.jobs import dedupe_stream
 
 
 def test_publish_replaces_only_years_in_the_run(spark, data_root, scratch):
@@ -124,3 +126,29 @@ def test_unfinished_commit_record_does_not_block_a_retry(spark, scratch):
     assert table.versions() == []
     assert table.write(spark.createDataFrame([(1, "a")], "k int, v string"), 1)
     assert table.versions() == [1] and table.latest().count() == 1
+
+
+def test_only_one_of_two_writers_commits_a_version(spark, scratch):
+    table = SnapshotTable(spark, os.path.join(scratch, "keyed"))
+    row = lambda k: spark.createDataFrame([(k,)], "k int")
+    others = iter([2, 3])
+
+    def combine(current, incoming):
+        # Another job commits while this one is still merging, twice.
+        if other := next(others, None):
+            SnapshotTable(spark, table.root).merge(row(other), lambda now, new: new if now is None else now.unionByName(new))
+        return incoming if current is None else current.unionByName(incoming)
+
+    assert table.merge(row(1), combine) == 3
+    assert sorted(r.k for r in table.latest().collect()) == [1, 2, 3]
+    assert not table.write(row(4), 3) and not table._commit(3, "late")
+
+
+def test_stream_refuses_a_table_begun_by_a_batch_job(spark, sf0001, scratch):
+    ratings = TableSet(spark, sf0001).ratings()
+    landing, sink = os.path.join(scratch, "landing"), os.path.join(scratch, "sink")
+    ratings.write.parquet(landing)
+    SnapshotTable(spark, sink).write(ratings.limit(1), 1)
+    stream = dedupe_stream(spark.readStream.schema(ratings.schema).parquet(landing), sink, os.path.join(scratch, "state"), True)
+    with pytest.raises(StreamingQueryException, match="batch job"):
+        stream.awaitTermination()
