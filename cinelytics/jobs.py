@@ -56,13 +56,13 @@ def run_ranking(spark: SparkSession, tables: str, output: str) -> str:
 
 
 def run_activity(spark: SparkSession, tables: str, output: str, user: str,
-                 tz: str = "UTC") -> str:
+                 tz: str = "UTC", oldest_first: bool = False) -> str:
     uid = parse_user_id(user)
     path = _out(output, f"user{uid}")
     act = reports.user_activity_report(spark, tables, uid, tz)
     lines = act.select("epoch_s", "title", "kind", "value",
                        activity_line(report_date_text("epoch_s", tz), "title", "value").alias("line"))
-    write_report(lines, path, reports.activity_order())
+    write_report(lines, path, reports.activity_order(ascending=oldest_first))
     return path
 
 
@@ -269,7 +269,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--once", action="store_true", help="streams: process what has arrived, then stop")
     p.add_argument("--delivered", help="ingest and *-from-files: folder with one subfolder of text files per feed")
     p.add_argument("--feeds", default=",".join(DELIVERED_FEEDS), help="ingest: feeds in the delivered folder")
-    p.add_argument("--oldest-first", action="store_true", help="activity from files: oldest event first")
+    p.add_argument("--oldest-first", action="store_true", help="activity: oldest event first")
     p.add_argument("--output", default="output", help="output folder or target table")
     p.add_argument("--user", default="7")
     p.add_argument("--genre", default="action")
@@ -299,7 +299,7 @@ def main(argv: list[str] | None = None) -> int:
     if job == "ranking":
         run_ranking(spark, a.tables, a.output)
     elif job == "activity":
-        run_activity(spark, a.tables, a.output, a.user, a.tz)
+        run_activity(spark, a.tables, a.output, a.user, a.tz, a.oldest_first)
     elif job == "trend":
         run_trend(spark, a.tables, a.output, a.genre, a.tz)
     elif job == "ranking-comma":

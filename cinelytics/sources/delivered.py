@@ -33,6 +33,8 @@ _INTEGER = r"^-?[0-9]{1,18}$"
 
 # Standard CSV: '"' quotes a field and a doubled '"' inside it is one quote.
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A tag line whose quoted tag has blanks after its closing quote; the CSV parser drops these.
+_BLANKS_AFTER_TAG = r'^[^,"]*+,[^,"]*+,"[^"]*+(?:""[^"]*+)*+"([ \t]+),[^,]*+$'
 # Ends every parsed line as a field of its own; a control character that never occurs in text.
 _LINE_END = "\u0002"
 
@@ -145,7 +147,7 @@ def parse_tag_lines(raw_lines: DataFrame) -> ParsedFeed:
     """Tag lines: user_id, movie_id, tag, epoch_s under standard CSV quoting.
 
     Blanks around ids and the epoch are removed; the tag keeps its text as
-    written. An unquoted tag containing a comma gives five fields and is
+    written, blanks after a closing quote included. An unquoted tag containing a comma gives five fields and is
     quarantined.
     """
     lines = raw_lines.where(F.col("feed") == "tags")
@@ -171,7 +173,7 @@ def parse_tag_lines(raw_lines: DataFrame) -> ParsedFeed:
         "line_id",
         user.try_cast("bigint").alias("user_id"),
         movie.alias("movie_id"),
-        F.get("_p", 2).alias("tag"),
+        F.concat(F.get("_p", 2), F.regexp_extract("_text", _BLANKS_AFTER_TAG, 1)).alias("tag"),
         epoch.try_cast("bigint").alias("epoch_s"),
     ])
 

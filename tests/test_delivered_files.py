@@ -236,8 +236,10 @@ def _outcome(parsed):
 def test_empty_first_middle_last_and_extra_fields(spark):
     tags = _outcome(delivered.parse_tag_lines(_lines(spark, "tags", [
         '7,1,tag,1511719809', '7,1,tag,1511719809,', '7,1,,1511719809', '7,1,"",1511719809', ',1,tag,1511719809',
-        '7,,tag,1511719809', '7,1,tag,', '7,1,tag', '7,1,"a, ""b""",1511719809', '7,1,a,b,1511719809', '7,1,"open,1511719809'])))
+        '7,,tag,1511719809', '7,1,tag,', '7,1,tag', '7,1,"a, ""b""",1511719809', '7,1,a,b,1511719809', '7,1,"open,1511719809',
+        '7,1,"a, ""b"""  ,1511719809', '7,1,"tag" , 1511719809', '7,1,say "hi"  ,1511719809'])))
     good = (7, "1", "tag", 1511719809)
+    assert [tags[i][2] for i in range(11, 14)] == ['a, "b"  ', "tag ", 'say "hi"  ']
     assert [tags[i] for i in range(11)] == [
         good, "field_count", (7, "1", "", 1511719809), (7, "1", "", 1511719809), "bad_user_id", "empty_movie_id",
         "bad_epoch", "field_count", (7, "1", 'a, "b"', 1511719809), "field_count", "field_count"]

@@ -206,6 +206,8 @@ def test_jobs_write_reports_and_refuse_existing_folders(spark, data_root, scratc
         run_ranking(spark, tables, out)
     act = run_activity(spark, tables, out, "7")
     assert len(_read_parts(act)) == reports.user_activity_report(spark, tables).count()
+    oldest_first = run_activity(spark, tables, f"{out}/ascending", "7", oldest_first=True)
+    assert sorted(_read_parts(oldest_first)) == sorted(_read_parts(act)) and _read_parts(oldest_first)[0] == _read_parts(act)[-1]
     trend = run_trend(spark, tables, out, "action")
     assert _read_parts(trend) == [f"({r.year},{r.rating_count})" for r in
                                   reports.genre_trend_report(spark, tables).collect()]
