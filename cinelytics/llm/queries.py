@@ -15,7 +15,7 @@ from cinelytics.llm import (
     benchmark, bpe, centroids, credentials, language, manifest, near_copies, page_text, personal_data as pii, repeats,
     shards, vectors,
 )
-from cinelytics.llm.tables import table
+from cinelytics.llm.tables import stored, table
 
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
 
@@ -96,10 +96,13 @@ def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, size, text_crc32, law, shard, slot, grown_shard): every document's place in 40 shards of equal bytes."""
-    docs = table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
-    return shards.cut_shards(docs, 40, columns=["doc_id", "text_crc32"]).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    """(doc_id, size, text_crc32, law, shard, slot, grown_shard): every document's place in 40 shards of equal bytes.
+
+    The shards are written with their whole documents, a folder each, and described from there.
+    """
+    written = stored(shards.cut_shards(table(spark, folder, "documents"), 40), "shard")
+    return written.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -15,8 +15,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write a table once and go on from the written copy.
+def stored(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Write a table once, in folders by the given columns if any, and go on from the written copy.
 
     The copy lies below the session's checkpoint folder, or below the
     warehouse where no checkpoint folder is set. A lost executor then costs
@@ -25,7 +25,7 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     path = f"{base}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 
 import pytest
 
 from cinelytics.llm import shards
+from cinelytics.llm.queries import document_shards
 from cinelytics.llm.shards import cut_shards
 
 SCHEMA = "doc_id long, text string, shard string, part int"
@@ -63,3 +65,15 @@ def test_one_exchange(spark):
     """Documents are shuffled once, and nothing runs outside the JVM."""
     plan = cut_shards(spark.createDataFrame(made_up("plain"), SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_shards_are_written_with_whole_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", "web") for i in range(80)] + [(99, None, None)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    places = document_shards(spark, str(tmp_path))
+    assert places.count() == 81
+    folders = {os.path.dirname(os.path.dirname(f)) for f in places.inputFiles()}
+    assert len(folders) == 1
+    written = spark.read.parquet(*folders)
+    assert sorted(map(str, written.select("doc_id", "text", "source").collect())) == sorted(map(str, docs.collect()))
+    assert written.select("doc_id", "shard").exceptAll(places.select("doc_id", "shard")).isEmpty()
