@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from cinelytics.sources.tables import TableSet
 # ---------------------------------------------------------------- bursts
 
 
-def strongest_spans(days: list[int], counts: list[int]) -> list[tuple[int, int, int, float]]:
+def strongest_spans(days: Sequence[int], counts: Sequence[int]) -> list[tuple[int, int, int, float]]:
     """(first, last, count, strength) of the disjoint spans of days with the largest sum of strengths.
 
     ``days`` ascend and carry ``counts`` above zero; days between them count zero.
@@ -57,12 +60,20 @@ def bursts_of_ratings(ratings: DataFrame) -> DataFrame:
             .select("movie_id", F.floor(F.col("epoch_s") / SECONDS_PER_DAY).alias("day"), "user_id").distinct()
             .groupBy("movie_id", "day").agg(F.count("*").alias("raters")))
 
-    def of_movie(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day")
-        spans = strongest_spans(rows["day"].tolist(), rows["raters"].tolist())
-        return pd.DataFrame([(*key, *s) for s in spans], columns=["movie_id", "first", "last", "raters", "strength"])
+    def spans_of_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in b.columns)) for b in batches)
+        for movie_id, of_movie in groupby(rows, itemgetter(0)):
+            _, day, raters = zip(*of_movie)
+            yield from ((movie_id, *span) for span in strongest_spans(day, raters))
 
-    found = days.groupBy("movie_id").applyInPandas(of_movie, "movie_id string, first long, last long, raters long, strength double")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["movie_id", "first", "last", "raters", "strength"]
+        for spans in batched(spans_of_movies(batches), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*spans)], names=names)
+
+    # Movies follow one another in a task: most are small, and a call for each would take longer than the search.
+    found = (days.repartition("movie_id").sortWithinPartitions("movie_id", "day")
+             .mapInArrow(find, "movie_id string, first long, last long, raters long, strength double"))
     date = lambda c: F.date_from_unix_date(F.col(c).cast("int"))
     return found.select("movie_id", date("first").alias("first_day"), date("last").alias("last_day"), "raters", "strength")
 
