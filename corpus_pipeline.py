@@ -64,7 +64,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, lang, source, ids, text): token ids, and the text that they decode to."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = bpe.encode(docs, vocabulary, ["doc_id", "lang", "source"])
+    # Stored, so that encoding and decoding do not hold their tables in memory at the same time.
+    tokens = stored(bpe.encode(docs, vocabulary, ["doc_id", "lang", "source"]))
     return bpe.decode(tokens.withColumn("tokens", F.col("ids")), vocabulary, "tokens").select(
         "doc_id", "lang", "source", "ids", F.col("decoded").cast("string").alias("text"))
 
