@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from cinelytics.operators.graph import bipartite_components
 from cinelytics.operators.ordering import with_positions, with_running_sums
 from cinelytics.operators.sessions import sessionize
 from cinelytics.operators.sketches import approx_distinct, heavy_tags, value_quantiles
+from cinelytics.operators.vectors import blocked_top_k_neighbours
 from cinelytics.plans import approx, quality, tags as tag_plans, usage
 from cinelytics.plans.merges import merge_rating_events
 from cinelytics.sources.tables import RATINGS_SCHEMA, TableSet
@@ -334,3 +336,14 @@ def test_daily_distinct_users_are_close(spark, sf001):
     off = [abs(got[d] - n) / n for d, n in exact.items()]
     assert max(off) <= 0.15 and sum(x > 0.05 for x in off) <= 0.05 * len(off)
     assert all(got[d] == n for d, n in exact.items() if n <= 100)
+
+
+def test_neighbours_within_a_block_larger_than_what_is_scored_at_once(spark):
+    vectors = np.random.default_rng(5).normal(size=(600, 6))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -2)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "item int, vec array<double>")
+    for size in (16384, 250):
+        got = {(r["item"], r["rank"]): r["other"] for r in blocked_top_k_neighbours(table, 4, size).collect()}
+        assert got == {(i, k + 1): j for i, row in enumerate(np.argsort(-scores, axis=1)[:, :4].tolist()) for k, j in enumerate(row)}
