@@ -86,6 +86,8 @@ def known_movies(facts: DataFrame, movies: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- aggregates
 
+TASKS_PER_PART = 16
+
 
 def rating_totals(used: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Count and sum of ratings per key; partial then final aggregation."""
@@ -98,6 +100,15 @@ def mean_from_totals(count: str = "rating_count", total: str = "rating_sum") ->
     return F.when(F.col(count) > 0, F.col(total) / F.col(count))
 
 
+def dealt_for_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows with equal ``keys`` in one task, and many tasks for each part of the input.
+
+    For groupings by keys that hardly repeat: what a task must remember then
+    stays small, however large the parts are in which the input is read.
+    """
+    return rows.repartition(TASKS_PER_PART * rows.rdd.getNumPartitions(), *keys)
+
+
 def merge_totals(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Re-aggregate (rating_count, rating_sum) rows to coarser keys."""
     return df.groupBy(*keys).agg(

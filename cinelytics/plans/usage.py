@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.ratings import rating_value
 from cinelytics.functions.time import delay_seconds, month_of, utc_date, wall_time, year_of
 from cinelytics.operators.graph import bipartite_components
+from cinelytics.operators.relational import dealt_for_groups
 from cinelytics.operators.sessions import sessionize
 from cinelytics.sources.tables import TableSet
 
@@ -109,7 +110,8 @@ def user_cohorts(spark: SparkSession, tables: str) -> DataFrame:
 def user_activity_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Ratings and tags per user, UTC year and kind, for movies in the catalogue."""
     t = TableSet(spark, tables)
-    per = events(t).groupBy("user_id", year_of("epoch_s").alias("year"), "kind", "movie_id").agg(
+    rows = dealt_for_groups(events(t), "user_id", "movie_id")
+    per = rows.groupBy("user_id", year_of("epoch_s").alias("year"), "kind", "movie_id").agg(
         F.count("*").alias("n"))
     known = per.join(t.movies().select("movie_id"), "movie_id", "inner")
     return known.groupBy("user_id", "year", "kind").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators.graph import bipartite_components
 from cinelytics.operators.ordering import with_positions, with_running_sums
+from cinelytics.operators.relational import dealt_for_groups
 from cinelytics.operators.sessions import sessionize
 from cinelytics.operators.sketches import approx_distinct, heavy_tags, value_quantiles
 from cinelytics.operators.vectors import blocked_top_k_neighbours
@@ -338,6 +339,14 @@ def test_daily_distinct_users_are_close(spark, sf001):
     assert all(got[d] == n for d, n in exact.items() if n <= 100)
 
 
+def test_grouping_by_rare_keys_has_many_tasks(spark):
+    rows = spark.range(0, 1000, 1, 2).select((F.col("id") % 400).alias("user_id"))
+    dealt = dealt_for_groups(rows, "user_id")
+    assert dealt.rdd.getNumPartitions() == 32
+    per_task = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("user_id").alias("users"))
+    assert per_task.agg(F.sum("users"), F.max("users") < 40).first() == (400, True)
+
+
 def test_neighbours_within_a_block_larger_than_what_is_scored_at_once(spark):
     vectors = np.random.default_rng(5).normal(size=(600, 6))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
