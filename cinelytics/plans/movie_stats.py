@@ -14,6 +14,7 @@ from cinelytics.functions.text import genre_names, release_year
 from cinelytics.functions.time import month_of, year_of
 from cinelytics.operators.ordering import with_running_sums
 from cinelytics.operators.relational import (
+    dealt_for_groups,
     explode_genres,
     mean_from_totals,
     merge_totals,
@@ -141,7 +142,8 @@ def movie_running_average(spark: SparkSession, tables: str) -> DataFrame:
 def user_genre_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Ratings count and mean of every user in every genre they rated."""
     t = TableSet(spark, tables)
-    per_user_movie = rating_totals(used_ratings(t.ratings(), "user_id"), ["user_id", "movie_id"])
+    used = dealt_for_groups(used_ratings(t.ratings(), "user_id"), "user_id", "movie_id")
+    per_user_movie = rating_totals(used, ["user_id", "movie_id"])
     genres = explode_genres(t.movies(), "movie_id")
     return (per_user_movie.join(genres, "movie_id", "inner")
             .groupBy("user_id", "genre")
