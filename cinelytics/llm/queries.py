@@ -100,7 +100,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     The shards are written with their whole documents, a folder each, and described from there.
     """
-    written = stored(shards.cut_shards(table(spark, folder, "documents"), 40), "shard")
+    written = stored(shards.cut_shards(table(spark, folder, "documents"), 40), "shard", compression="zstd")
     return written.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

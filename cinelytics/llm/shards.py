@@ -113,7 +113,7 @@ def cut_shards(docs: DataFrame, shards: int = 40, tolerance: float = 0.01, colum
         F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES)).cast("long").alias("size"),
         F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id").alias("id_key"),
-        F.monotonically_increasing_id().alias("row_key")))
+        F.monotonically_increasing_id().alias("row_key")), compression="zstd")
     total = rows.agg(F.sum("size")).first()[0] or 0
     # A shard is sorted in parts, each by a task of its own.
     per_shard = max(1, min(-(-total // (shards * PART_BYTES)), MAX_PARTS // shards))

@@ -15,17 +15,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, *partition_by: str) -> DataFrame:
+def stored(df: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Write a table once, in folders by the given columns if any, and go on from the written copy.
 
     The copy lies below the session's checkpoint folder, or below the
     warehouse where no checkpoint folder is set. A lost executor then costs
     the work since the last stored table, and nothing is computed twice.
+    Copies of whole texts take much less disk with ``compression`` "zstd".
     """
     spark = df.sparkSession
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     path = f"{base}/table-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

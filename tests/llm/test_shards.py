@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelytics.llm import shards
 from cinelytics.llm.queries import document_shards
@@ -77,3 +78,13 @@ def test_shards_are_written_with_whole_documents(spark, tmp_path):
     written = spark.read.parquet(*folders)
     assert sorted(map(str, written.select("doc_id", "text", "source").collect())) == sorted(map(str, docs.collect()))
     assert written.select("doc_id", "shard").exceptAll(places.select("doc_id", "shard")).isEmpty()
+
+
+def test_shards_take_less_disk_than_the_documents(spark, tmp_path):
+    # Made-up texts of random numbers: hard to shrink for the codec that Parquet uses by default.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *(F.xxhash64("id", F.lit(i)).cast("string") for i in range(30))).alias("text"))
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet", compression="snappy")
+    files = {os.path.join(folder, f) for name in document_shards(spark, str(tmp_path)).inputFiles()
+             for folder, _, fs in os.walk(os.path.dirname(name.removeprefix("file://"))) for f in fs if f.endswith(".parquet")}
+    size = sum(map(os.path.getsize, files))
+    assert 0 < size < 0.8 * sum(f.stat().st_size for f in (tmp_path / "documents.parquet").glob("*.parquet"))
