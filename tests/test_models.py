@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from cinelytics.operators.vectors import top_unknown_items
 from cinelytics.plans import models
 from cinelytics.sources.tables import TableSet
 
@@ -78,3 +80,18 @@ def test_train_model_job_saves_the_model(spark, data_root, scratch):
     scores = run_train_model(spark, f"{data_root}/sf0.001", os.path.join(scratch, "model"))
     assert scores["rmse_model"] <= scores["rmse_movie_mean"]
     assert os.path.isdir(os.path.join(scratch, "model", "als"))
+
+
+def test_top_unknown_items_equal_scoring_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(1, 1, (60, 4)).astype("float32"), rng.normal(1, 1, (500, 4)).astype("float32")
+    items[100:110] = items[100]  # ties
+    rated = {(int(u), int(i)) for u, i in zip(rng.integers(0, 60, 4000), rng.integers(0, 500, 4000))} | {(3, i) for i in range(497)}
+    factors = lambda rows, name: spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], f"{name} int, features array<float>")
+    got = top_unknown_items(factors(users, "u"), factors(items, "i"), spark.createDataFrame(sorted(rated), "u int, i int"), 10, block_size=64)
+    scores = users @ items.T
+    scores[tuple(np.array(sorted(rated)).T)] = -np.inf
+    best = {(u, r): scores[u, i] for u in range(60) for r, i in enumerate(np.argsort(-scores[u])[:10], 1) if scores[u, i] > -np.inf}
+    got = {(r["u"], r["rank"]): (r["i"], r["score"]) for r in got.collect()}
+    assert got.keys() == best.keys() and len({(u, i) for (u, _), (i, _) in got.items()}) == len(best)
+    assert all(abs(score - best[key]) < 1e-4 and abs(scores[key[0], i] - score) < 1e-4 for key, (i, score) in got.items())
