@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.ratings import strip_blanks
 from cinelytics.operators.ordering import reliable_checkpoint, with_positions
-from cinelytics.operators.relational import known_movies, mean_from_totals, merge_totals, rating_totals, used_ratings
+from cinelytics.operators.relational import known_movies, mean_from_totals, rating_totals, used_ratings
+from cinelytics.operators.user_blocks import Block, UserBlocks
 from cinelytics.plans.reports import USED_RATINGS_SQL, movie_ranking
 from cinelytics.sources.tables import TableSet
 
@@ -73,33 +76,34 @@ def movie_merits(ratings: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
     times their squares as penalty, and ``score`` is mean + merit.
 
     Leniencies follow from merits, which leaves one linear system with an
-    unknown per movie. Conjugate gradients solve it: each step joins the
-    (user, movie) totals with a column of the movie table, sums by user, and
+    unknown per movie. Conjugate gradients solve it: each step takes a column of
+    the movie table to all ratings, which stay packed by user, sums by user, and
     sums back by movie. Only four sums a step reach the driver.
     """
-    pairs = reliable_checkpoint(rating_totals(ratings, ["user_id", "movie_id"]))
-    mean = F.lit(pairs.agg(F.sum("rating_sum") / F.sum("rating_count")).first()[0])
-    # Rating totals as deviations from the overall mean.
-    pairs = pairs.withColumn("above", F.col("rating_sum") - mean * F.col("rating_count"))
-
-    def spread_by_user(totals: DataFrame) -> DataFrame:
-        """Shrunken mean of ``x`` per user, summed over each movie's ratings: (movie_id, back)."""
-        users = totals.groupBy("user_id").agg((F.sum("x") / (F.sum("rating_count") + shrinkage)).alias("u"))
-        return (pairs.select("user_id", "movie_id", "rating_count").join(users, "user_id")
-                .groupBy("movie_id").agg(F.sum(F.col("rating_count") * F.col("u")).alias("back")))
-
-    movies = merge_totals(pairs, ["movie_id"])
-    rest = F.col("rating_sum") - mean * F.col("rating_count") - F.col("back")
+    movies = reliable_checkpoint(rating_totals(ratings, ["movie_id"]))
+    mean, count = movies.agg(F.sum("rating_sum") / F.sum("rating_count"), F.sum("rating_count")).first()
+    blocks = UserBlocks(rating_totals(ratings, ["user_id", "movie_id"]), ["rating_count", "rating_sum"], count or 0)
+
+    def spread(block: Block, step: np.ndarray | None = None) -> pa.Table:
+        n = block.columns["rating_count"]
+        # To begin with, the rating totals as deviations from the overall mean.
+        x = block.columns["rating_sum"] - mean * n if step is None else n * step[block.movie]
+        users = block.by_user(x) / (block.by_user(n) + shrinkage)
+        return pa.table({"movie_id": block.movies, "back": block.by_movie(n * users[block.user])})
+
+    def spread_by_user(values: DataFrame) -> DataFrame:
+        """Shrunken mean per user, summed over each movie's ratings: (movie_id, back)."""
+        return blocks.visit(values, spread, "movie_id string, back double").groupBy("movie_id").agg(F.sum("back").alias("back"))
+
+    rest = F.col("rating_sum") - F.lit(mean) * F.col("rating_count") - F.col("back")
     weight = F.col("rating_count") + shrinkage
-    state = movies.join(spread_by_user(pairs.withColumn("x", F.col("above"))), "movie_id").select(
+    state = movies.join(spread_by_user(movies.select("movie_id")), "movie_id").select(
         "movie_id", "rating_count", "rating_sum", F.lit(0.0).alias("merit"), rest.alias("rest"),
         (rest / weight).alias("step"))
     state = reliable_checkpoint(state)
     start = None
     while True:
-        moved = pairs.join(state.select("movie_id", "step"), "movie_id").withColumn(
-            "x", F.col("rating_count") * F.col("step"))
-        state = reliable_checkpoint(state.join(spread_by_user(moved), "movie_id")
+        state = reliable_checkpoint(state.join(spread_by_user(state.select("movie_id", "step")), "movie_id")
                                     .withColumn("pull", weight * F.col("step") - F.col("back")).drop("back"))
         left, along, cross, square = state.agg(
             F.sum(F.col("rest") ** 2 / weight), F.sum(F.col("step") * F.col("pull")),
@@ -107,7 +111,7 @@ def movie_merits(ratings: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
         start = left if start is None else start
         if not left or left <= SOLVED * start:  # also with no ratings at all
             return state.select("movie_id", "rating_count", mean_from_totals().alias("avg_rating"),
-                                (mean + F.col("merit")).alias("score"))
+                                (F.lit(mean) + F.col("merit")).alias("score"))
         length = left / along
         turn = max(left - 2 * length * cross + length**2 * square, 0.0) / left
         rest = F.col("rest") - length * F.col("pull")
